@@ -17,6 +17,11 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Checkpoint files of a job are removed once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Batch session windows merge a client's purchases map-side before the shuffle.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
