@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lakeshop.jobs.tables import Lake, busiest_client_id
-from lakeshop.plans import analytics, quality, silver
+from lakeshop.plans import analytics, approximate, quality, silver
 
 
 def _gold(lake: Lake) -> dict[str, DataFrame]:
@@ -216,3 +216,27 @@ def purchase_sessions(spark, data_dir, gap_minutes=30, as_of=None) -> DataFrame:
 
 def hourly_buyers_sliding(spark, data_dir, as_of=None) -> DataFrame:
     return analytics.hourly_buyers_sliding(Lake(spark, data_dir, as_of).purchases)
+
+
+# ---------------------------------------------------------------- approximate and identity
+
+
+def approx_buyers_by_month(spark, data_dir, as_of=None) -> DataFrame:
+    return approximate.approx_buyers_by_month(Lake(spark, data_dir, as_of).purchases)
+
+
+def approx_amount_quantiles(spark, data_dir, as_of=None) -> DataFrame:
+    return approximate.approx_amount_quantiles(Lake(spark, data_dir, as_of).purchases)
+
+
+def approx_frequent_buyers(spark, data_dir, as_of=None) -> DataFrame:
+    return approximate.approx_frequent_buyers(Lake(spark, data_dir, as_of).purchases)
+
+
+def sampled_country_revenue(spark, data_dir, fraction=0.01, seed=42, as_of=None) -> DataFrame:
+    lake = Lake(spark, data_dir, as_of)
+    return approximate.sampled_country_revenue(lake.clients, lake.purchases, fraction, seed)
+
+
+def client_identity_clusters(spark, data_dir, as_of=None) -> DataFrame:
+    return approximate.client_identity_clusters(Lake(spark, data_dir, as_of).clients)
