@@ -270,3 +270,32 @@ def generate_purchases(spark, data_dir, avg_purchases_per_client=15, seed=42, as
     output_dir = (output_dir or f"{_lake_dir(spark, None)}/generated_achats").rstrip("/")
     sinks.export_csv(rows, output_dir)
     return rows
+
+
+# ------------------------------------------------------------------ incremental merges
+
+
+def incremental_purchase_merge(spark, data_dir, state_dir=None, files_per_batch=2, as_of=DEFAULT_AS_OF,
+                               stop_after=None) -> DataFrame:
+    """Merge landed files into the stored silver purchases batch by batch, in landing
+    order, resuming after the last merged batch; returns the stored table."""
+    from lakeshop.streaming.merge import merge_landed_files
+
+    lake = Lake(spark, data_dir, as_of)
+    state_dir = state_dir or new_lake_dir(spark, "incremental")
+    merger = merge_landed_files(spark, lake.raw_clients, lake.raw_purchases, lake.landed_files, state_dir,
+                                files_per_batch, as_of, stop_after)
+    return merger.purchases()
+
+
+def incremental_client_merge(spark, data_dir, state_dir=None, files_per_batch=1, as_of=DEFAULT_AS_OF,
+                             stop_after=None) -> DataFrame:
+    """Merge landed client files into the stored silver clients batch by batch; a stored
+    id keeps its row. Returns the stored table."""
+    from lakeshop.streaming.merge import merge_landed_files
+
+    lake = Lake(spark, data_dir, as_of)
+    state_dir = state_dir or new_lake_dir(spark, "incremental-clients")
+    merger = merge_landed_files(spark, lake.raw_clients, None, lake.landed_files, state_dir,
+                                files_per_batch, as_of, stop_after)
+    return merger.clients()
