@@ -20,13 +20,18 @@ def as_of_literal(as_of: str | dt.datetime | None = None) -> Column:
 
 
 def month_key(ts: Column) -> Column:
-    """Calendar month as ``yyyy-MM``."""
-    return F.date_format(ts, "yyyy-MM")
+    """Calendar month as ``yyyy-MM`` (built from the date parts, cheaper than formatting)."""
+    return F.concat(F.lpad(F.year(ts).cast("string"), 4, "0"), F.lit("-"),
+                    F.lpad(F.month(ts).cast("string"), 2, "0"))
+
+
+# English weekday names in the order of Spark's dayofweek (1 = Sunday).
+WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
 
 def weekday_name(ts: Column) -> Column:
-    """Full English weekday name, e.g. ``Monday``."""
-    return F.date_format(ts, "EEEE")
+    """Full English weekday name, e.g. ``Monday`` (a lookup, cheaper than formatting)."""
+    return F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.dayofweek(ts))
 
 
 def months_between_keys(start: Column, end: Column) -> Column:

@@ -23,18 +23,17 @@ def parse_timestamp(c: Column) -> Column:
     """Parse ``yyyy-M-d`` or ``yyyy-M-d H:m:s`` into ``timestamp_ntz``.
 
     The whole text must match and form a real time (no 31 February, no hour 24,
-    no second 60); anything else, including missing tokens, gives null.
+    no second 60); anything else, including missing tokens, gives null. One pattern
+    check validates the shape, then a plain split yields the fields.
     """
     c = null_if_token(c)
+    fields = F.split(c, "[- :]", -1)
 
-    def part(i: int, default: str | None = None) -> Column:
-        raw = F.regexp_extract(c, TIMESTAMP_PATTERN, i)
-        if default is not None:
-            raw = F.when(raw == "", F.lit(default)).otherwise(raw)
-        return raw.cast("int")
+    def part(i: int) -> Column:
+        return F.coalesce(F.get(fields, i), F.lit("0")).cast("int")
 
-    hour, minute, second = part(4, "0"), part(5, "0"), part(6, "0")
-    ts = F.try_make_timestamp_ntz(part(1), part(2), part(3), hour, minute, second)
+    hour, minute, second = part(3), part(4), part(5)
+    ts = F.try_make_timestamp_ntz(part(0), part(1), part(2), hour, minute, second)
     ok = c.rlike(TIMESTAMP_PATTERN) & (hour < 24) & (minute < 60) & (second < 60)
     return F.when(ok, ts)
 

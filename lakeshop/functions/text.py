@@ -30,6 +30,8 @@ WHITESPACE = (
 # or title case); each piece then starts a new word for title casing.
 _AFTER_UNCASED = r"(?<=[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}])"
 
+_CASED_AND_SPACES = r"^[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase} ]*$"
+
 # Accepted shape of a cleaned e-mail address.
 EMAIL_PATTERN = r"^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9-.]+$"
 
@@ -53,7 +55,10 @@ def title_case(c: Column) -> Column:
     the letter after it starts a new word.
     """
     pieces = F.split(c, _AFTER_UNCASED, -1)
-    return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    general = F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    # With only cased letters and spaces, words are the space-separated runs, which is
+    # exactly what initcap capitalises: skip the split for those values.
+    return F.when(c.rlike(_CASED_AND_SPACES), F.initcap(c)).otherwise(general)
 
 
 def clean_name(c: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakeshop.functions.dates import DEFAULT_AS_OF
 from lakeshop.jobs.tables import Lake
 from lakeshop.plans import gold, quality, silver
-from lakeshop.session import new_lake_dir
+from lakeshop.session import new_lake_dir, shared_dir
 from lakeshop.sources import generator, sinks
 from lakeshop.sources.landing import bronze_paths
 from lakeshop.sources.raw import RAW_CLIENTS_SCHEMA, RAW_PURCHASES_SCHEMA
@@ -73,9 +73,12 @@ def build_silver(spark: SparkSession, raw_clients: DataFrame, raw_purchases: Dat
     quarantine of rejected purchase lines."""
     sinks.write_table(silver.silver_clients(raw_clients, as_of), f"{lake_dir}/{SILVER_TABLES['silver_clients']}")
     clients = spark.read.parquet(f"{lake_dir}/{SILVER_TABLES['silver_clients']}")
-    sinks.write_table(silver.silver_purchases(raw_purchases, clients, as_of),
-                      f"{lake_dir}/{SILVER_TABLES['silver_purchases']}")
-    sinks.write_table(silver.purchase_rejects(raw_purchases, clients, as_of), f"{lake_dir}/{REJECTS_TABLE}")
+    # Every purchase line is classified once (kept, or the first check it failed) and
+    # the two tables are split from that one materialised result.
+    shared_dir(spark)
+    classified = silver.classify_purchase_lines(raw_purchases, clients, as_of).checkpoint(eager=True)
+    sinks.write_table(silver.kept_purchases(classified), f"{lake_dir}/{SILVER_TABLES['silver_purchases']}")
+    sinks.write_table(silver.rejected_lines(classified), f"{lake_dir}/{REJECTS_TABLE}")
 
 
 def silver_report(spark: SparkSession, raw_clients: DataFrame, raw_purchases: DataFrame, lake_dir: str) -> DataFrame:

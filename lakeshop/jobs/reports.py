@@ -24,11 +24,11 @@ def _gold(lake: Lake) -> dict[str, DataFrame]:
 
 
 def table_row_counts(spark, data_dir, as_of=None) -> DataFrame:
-    return quality.table_row_counts(_gold(Lake(spark, data_dir, as_of)))
+    return quality.table_row_counts(_gold(Lake(spark, data_dir, as_of, materialize=True)))
 
 
 def constraint_violations(spark, data_dir, as_of=None) -> DataFrame:
-    return quality.constraint_violations(_gold(Lake(spark, data_dir, as_of)))
+    return quality.constraint_violations(_gold(Lake(spark, data_dir, as_of, materialize=True)))
 
 
 def source_file_check(spark, data_dir, skip_validation=False) -> DataFrame:
@@ -118,7 +118,7 @@ def registration_cohort_retention(spark, data_dir, as_of=None) -> DataFrame:
 
 
 def rfm_scores(spark, data_dir, as_of=None) -> DataFrame:
-    return analytics.rfm_scores(Lake(spark, data_dir, as_of).client_summary, as_of)
+    return analytics.rfm_scores(Lake(spark, data_dir, as_of, materialize=True).client_summary, as_of)
 
 
 def repeat_purchase_rate(spark, data_dir, as_of=None) -> DataFrame:
@@ -126,11 +126,11 @@ def repeat_purchase_rate(spark, data_dir, as_of=None) -> DataFrame:
 
 
 def inter_purchase_gaps(spark, data_dir, as_of=None) -> DataFrame:
-    return analytics.inter_purchase_gaps(Lake(spark, data_dir, as_of).purchases)
+    return analytics.inter_purchase_gaps(Lake(spark, data_dir, as_of, materialize=True).purchases)
 
 
 def product_pairs(spark, data_dir, min_common=20, as_of=None) -> DataFrame:
-    return analytics.product_pairs(Lake(spark, data_dir, as_of).purchases, min_common)
+    return analytics.product_pairs(Lake(spark, data_dir, as_of, materialize=True).purchases, min_common)
 
 
 def dormant_clients(spark, data_dir, days=180, as_of=None) -> DataFrame:
@@ -138,7 +138,7 @@ def dormant_clients(spark, data_dir, days=180, as_of=None) -> DataFrame:
 
 
 def revenue_concentration(spark, data_dir, as_of=None) -> DataFrame:
-    return analytics.revenue_concentration(Lake(spark, data_dir, as_of).client_summary)
+    return analytics.revenue_concentration(Lake(spark, data_dir, as_of, materialize=True).client_summary)
 
 
 def registration_to_first_purchase(spark, data_dir, as_of=None) -> DataFrame:
@@ -177,11 +177,11 @@ def top_products_per_country(spark, data_dir, top=3, as_of=None) -> DataFrame:
 
 
 def client_rank_in_country(spark, data_dir, as_of=None) -> DataFrame:
-    return analytics.client_rank_in_country(Lake(spark, data_dir, as_of).client_summary)
+    return analytics.client_rank_in_country(Lake(spark, data_dir, as_of, materialize=True).client_summary)
 
 
 def monthly_growth(spark, data_dir, as_of=None) -> DataFrame:
-    return analytics.monthly_growth(Lake(spark, data_dir, as_of).monthly_sales)
+    return analytics.monthly_growth(Lake(spark, data_dir, as_of, materialize=True).monthly_sales)
 
 
 def cumulative_revenue(spark, data_dir, as_of=None) -> DataFrame:
@@ -189,11 +189,11 @@ def cumulative_revenue(spark, data_dir, as_of=None) -> DataFrame:
 
 
 def rolling_7day_revenue(spark, data_dir, as_of=None) -> DataFrame:
-    return analytics.rolling_7day_revenue(Lake(spark, data_dir, as_of).purchases)
+    return analytics.rolling_7day_revenue(Lake(spark, data_dir, as_of, materialize=True).purchases)
 
 
 def top_product_share_by_month(spark, data_dir, as_of=None) -> DataFrame:
-    lake = Lake(spark, data_dir, as_of)
+    lake = Lake(spark, data_dir, as_of, materialize=True)
     return analytics.top_product_share_by_month(lake.purchases, lake.monthly_sales)
 
 
@@ -230,7 +230,7 @@ def approx_amount_quantiles(spark, data_dir, as_of=None) -> DataFrame:
 
 
 def approx_frequent_buyers(spark, data_dir, as_of=None) -> DataFrame:
-    return approximate.approx_frequent_buyers(Lake(spark, data_dir, as_of).purchases)
+    return approximate.approx_frequent_buyers(Lake(spark, data_dir, as_of, materialize=True).purchases)
 
 
 def sampled_country_revenue(spark, data_dir, fraction=0.01, seed=42, as_of=None) -> DataFrame:

@@ -9,17 +9,35 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshop.plans import gold, serving, silver
+from lakeshop.session import shared_dir
 from lakeshop.sources.raw import read_landed_files, read_raw_clients, read_raw_purchases
 
 
 @dataclass
 class Lake:
     """The raw tables of one data folder and the tables derived from them for one run
-    (one ``as_of`` clock)."""
+    (one ``as_of`` clock).
+
+    With ``materialize``, the silver tables are computed once and checkpointed to the
+    shared checkpoint folder on first use, for jobs that read them several times; the
+    checkpoint also cuts their lineage, so a lost executor recomputes nothing upstream.
+    """
 
     spark: SparkSession
     data_dir: str
     as_of: object = None
+    materialize: bool = False
+
+    def __post_init__(self):
+        self._stored: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build) -> DataFrame:
+        if not self.materialize:
+            return build()
+        if name not in self._stored:
+            shared_dir(self.spark)
+            self._stored[name] = build().checkpoint(eager=True)
+        return self._stored[name]
 
     @property
     def raw_clients(self) -> DataFrame:
@@ -35,11 +53,11 @@ class Lake:
 
     @property
     def clients(self) -> DataFrame:
-        return silver.silver_clients(self.raw_clients, self.as_of)
+        return self._once("clients", lambda: silver.silver_clients(self.raw_clients, self.as_of))
 
     @property
     def purchases(self) -> DataFrame:
-        return silver.silver_purchases(self.raw_purchases, self.clients, self.as_of)
+        return self._once("purchases", lambda: silver.silver_purchases(self.raw_purchases, self.clients, self.as_of))
 
     @property
     def client_summary(self) -> DataFrame:
@@ -81,11 +99,11 @@ def client_summary(spark, data_dir, as_of=None) -> DataFrame:
 
 
 def product_analytics(spark, data_dir, as_of=None) -> DataFrame:
-    return Lake(spark, data_dir, as_of).product_analytics
+    return Lake(spark, data_dir, as_of, materialize=True).product_analytics
 
 
 def monthly_sales(spark, data_dir, as_of=None) -> DataFrame:
-    return Lake(spark, data_dir, as_of).monthly_sales
+    return Lake(spark, data_dir, as_of, materialize=True).monthly_sales
 
 
 def country_analytics(spark, data_dir, as_of=None) -> DataFrame:
@@ -93,13 +111,13 @@ def country_analytics(spark, data_dir, as_of=None) -> DataFrame:
 
 
 def global_kpis(spark, data_dir, as_of=None) -> DataFrame:
-    lake = Lake(spark, data_dir, as_of)
+    lake = Lake(spark, data_dir, as_of, materialize=True)
     return gold.global_kpis(lake.client_summary, lake.country_analytics, lake.product_analytics)
 
 
 def list_clients(spark, data_dir, page=1, page_size=20, pays=None, sort_by="montant_total",
                  sort_order="desc", as_of=None) -> DataFrame:
-    return serving.list_clients(Lake(spark, data_dir, as_of).client_summary, page, page_size, pays,
+    return serving.list_clients(Lake(spark, data_dir, as_of, materialize=True).client_summary, page, page_size, pays,
                                 sort_by, sort_order)
 
 
@@ -138,15 +156,15 @@ def clients_of_country(spark, data_dir, pays="France", as_of=None) -> DataFrame:
 
 
 def list_products(spark, data_dir, sort_by="revenu_total", sort_order="desc", as_of=None) -> DataFrame:
-    return serving.list_products(Lake(spark, data_dir, as_of).product_analytics, sort_by, sort_order)
+    return serving.list_products(Lake(spark, data_dir, as_of, materialize=True).product_analytics, sort_by, sort_order)
 
 
 def top_products(spark, data_dir, limit=5, by="revenu_total", as_of=None) -> DataFrame:
-    return serving.top_products(Lake(spark, data_dir, as_of).product_analytics, limit, by)
+    return serving.top_products(Lake(spark, data_dir, as_of, materialize=True).product_analytics, limit, by)
 
 
 def list_monthly_sales(spark, data_dir, sort_order="asc", as_of=None) -> DataFrame:
-    return serving.list_monthly_sales(Lake(spark, data_dir, as_of).monthly_sales, sort_order)
+    return serving.list_monthly_sales(Lake(spark, data_dir, as_of, materialize=True).monthly_sales, sort_order)
 
 
 def sales_by_country(spark, data_dir, sort_by="revenu_total", sort_order="desc", as_of=None) -> DataFrame:

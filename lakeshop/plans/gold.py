@@ -125,7 +125,11 @@ def top_product_per_month(purchases: DataFrame) -> DataFrame:
 
 
 def monthly_sales(purchases: DataFrame, as_of=None) -> DataFrame:
-    """One row per calendar month with dated purchases, month ascending."""
+    """One row per calendar month with dated purchases, month ascending.
+
+    Two aggregations of the purchases: per month (counts, revenue, distinct buyers) and
+    per (month, product) for the top product; both outputs are month-sized.
+    """
     dated = purchases.filter(F.col("date_achat").isNotNull())
     per_month = dated.groupBy(month_key(F.col("date_achat")).alias("annee_mois")).agg(
         F.count(F.lit(1)).alias("nb_ventes"),

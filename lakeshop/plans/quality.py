@@ -58,22 +58,26 @@ def table_row_counts(gold_tables: dict[str, DataFrame]) -> DataFrame:
 def constraint_violations(gold_tables: dict[str, DataFrame]) -> DataFrame:
     """Per (gold table, check): duplicate keys, null keys and nulls in required columns.
 
-    One aggregation per table for the null counts plus one count per key for the
-    duplicates; zero counts are reported too, so a clean run lists every check with 0.
+    Each table is read once: one aggregation by key counts rows and nulls per key, and a
+    one-row aggregate over those counts gives every check. Zero counts are reported too,
+    so a clean run lists every check with 0.
     """
     frames = []
     for name, df in gold_tables.items():
-        key = GOLD_KEYS[name]
-        duplicates = (
-            df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.count_if(F.col("_n") > 1)).scalar()
+        key, required = GOLD_KEYS[name], REQUIRED_COLUMNS[name]
+        per_key = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in required],
         )
-        checks = [F.struct(F.lit("duplicate_key").alias("check"), duplicates.cast("bigint").alias("violations"))]
-        for label, c in [("null_key", key)] + [(f"null_{c}", c) for c in REQUIRED_COLUMNS[name]]:
-            checks.append(F.struct(F.lit(label).alias("check"),
-                                   F.count_if(F.col(c).isNull()).cast("bigint").alias("violations")))
-        frames.append(df.agg(F.array(*checks).alias("_checks")).select(
-            F.lit(name).alias("table_name"), F.inline("_checks")))
+        checks = [
+            ("duplicate_key", F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1))),
+            ("null_key", F.sum(F.when(F.col(key).isNull(), F.col("_rows")))),
+        ] + [(f"null_{c}", F.sum(f"_null_{c}")) for c in required]
+        row = per_key.agg(F.array(*[
+            F.struct(F.lit(label).alias("check"), F.coalesce(v, F.lit(0)).cast("bigint").alias("violations"))
+            for label, v in checks
+        ]).alias("_checks"))
+        frames.append(row.select(F.lit(name).alias("table_name"), F.inline("_checks")))
     return _union_all(frames)
 
 

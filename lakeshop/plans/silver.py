@@ -54,28 +54,30 @@ def silver_clients(raw_clients: DataFrame, as_of=None) -> DataFrame:
     return clean_client_columns(keep_first(raw_clients, "id_client", POSITION), as_of)
 
 
-def _purchase_exprs(as_of) -> list[Column]:
-    ts = parse_timestamp(F.col("date_achat"))
-    return [
+def clean_purchase_columns(raw: DataFrame, as_of=None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse one raw purchase line into the silver purchase columns (no filtering).
+
+    The time is parsed once and the date parts are read from the parsed column.
+    ``keep`` names raw columns to carry along, such as the landing position.
+    """
+    parsed = raw.select(
         F.col("id_achat").cast("bigint").alias("id_achat"),
         F.col("id_client").cast("bigint").alias("id_client"),
-        ts.alias("date_achat"),
+        parse_timestamp(F.col("date_achat")).alias("date_achat"),
         parse_amount(F.col("montant")).alias("montant"),
         clean_name(F.col("produit")).alias("produit"),
+        *[F.col(c) for c in keep],
+    )
+    ts = F.col("date_achat")
+    return parsed.select(
+        "id_achat", "id_client", "date_achat", "montant", "produit",
         F.year(ts).cast("int").alias("annee_achat"),
         F.month(ts).cast("int").alias("mois_achat"),
         F.dayofmonth(ts).cast("int").alias("jour_achat"),
         weekday_name(ts).alias("jour_semaine"),
         as_of_literal(as_of).alias("processed_at"),
-    ]
-
-
-def clean_purchase_columns(raw: DataFrame, as_of=None, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse one raw purchase line into the silver purchase columns (no filtering).
-
-    ``keep`` names raw columns to carry along, such as the landing position.
-    """
-    return raw.select(*_purchase_exprs(as_of), *[F.col(c) for c in keep])
+        *[F.col(c) for c in keep],
+    )
 
 
 def valid_amount(montant: Column) -> Column:
@@ -135,16 +137,33 @@ def classify_purchase_lines(raw_purchases: DataFrame, clients: DataFrame, as_of=
         .when(~valid_amount(F.col("montant")), F.lit(AMOUNT))
         .when(F.col("_known").isNull(), F.lit(ORPHAN))
     )
-    return joined.withColumn("reason", reason).drop("_known_client", "_known")
+    ts = F.col("date_achat")
+    return joined.withColumn("reason", reason).drop("_known_client", "_known").select(
+        "*",
+        F.year(ts).cast("int").alias("annee_achat"),
+        F.month(ts).cast("int").alias("mois_achat"),
+        F.dayofmonth(ts).cast("int").alias("jour_achat"),
+        weekday_name(ts).alias("jour_semaine"),
+        as_of_literal(as_of).alias("processed_at"),
+    )
 
 
-def purchase_rejects(raw_purchases: DataFrame, clients: DataFrame, as_of=None) -> DataFrame:
-    """Every raw purchase line silver does not keep, raw text unchanged, with its reason."""
-    lines = classify_purchase_lines(raw_purchases, clients, as_of)
-    return lines.filter(F.col("reason").isNotNull()).select(
+def kept_purchases(classified: DataFrame) -> DataFrame:
+    """The silver purchases among classified lines (the lines with no reject reason)."""
+    return classified.filter(F.col("reason").isNull()).select(*SILVER_PURCHASE_COLUMNS)
+
+
+def rejected_lines(classified: DataFrame) -> DataFrame:
+    """The rejected lines among classified lines, raw text unchanged, with the reason."""
+    return classified.filter(F.col("reason").isNotNull()).select(
         "id_achat", "id_client",
         F.col("raw_date_achat").alias("date_achat"),
         F.col("raw_montant").alias("montant"),
         F.col("raw_produit").alias("produit"),
         "source_file", "source_line", "landed_at", "reason",
     )
+
+
+def purchase_rejects(raw_purchases: DataFrame, clients: DataFrame, as_of=None) -> DataFrame:
+    """Every raw purchase line silver does not keep, raw text unchanged, with its reason."""
+    return rejected_lines(classify_purchase_lines(raw_purchases, clients, as_of))

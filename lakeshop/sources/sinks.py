@@ -2,7 +2,7 @@
 
 Plain Parquet folders have no transactions and Spark's overwrite removes the old files
 before writing, so a table is first written in full to a staging folder next to its
-target and only then copied over it. A failed computation therefore never leaves a
+target and only then moved into place. A failed computation therefore never leaves a
 half-written table behind.
 """
 
@@ -35,13 +35,29 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
                   observe: Observation | None = None) -> None:
     """Write ``df`` to ``path``, replacing (or appending to) it only once ``df`` has been
-    fully computed."""
+    fully computed.
+
+    The rows are first written in full to a staging folder next to the target. To
+    replace, the old folder is then removed and the staging folder renamed in its place
+    (a metadata operation); to append, the staged files are added to the target.
+    """
     spark = df.sparkSession
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     staged = df if observe is None else df.observe(observe, F.count(F.lit(1)).alias("rows"))
     staged.write.mode("overwrite").format(fmt).save(staging)
-    spark.read.format(fmt).load(staging).write.mode(mode).format(fmt).save(path)
-    _remove_own_folder(spark, staging)
+    if mode == "overwrite":
+        fs, target = _fs_path(spark, path)
+        _, source = _fs_path(spark, staging)
+        if fs.exists(target):
+            fs.delete(target, True)
+        parent = target.getParent()
+        if parent is not None and not fs.exists(parent):
+            fs.mkdirs(parent)
+        if not fs.rename(source, target):
+            raise OSError(f"could not move {staging} to {path}")
+    else:
+        spark.read.format(fmt).load(staging).write.mode(mode).format(fmt).save(path)
+        _remove_own_folder(spark, staging)
 
 
 def write_table(df: DataFrame, path: str) -> int:
