@@ -31,7 +31,7 @@ WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "S
 
 def weekday_name(ts: Column) -> Column:
     """Full English weekday name, e.g. ``Monday`` (a lookup, cheaper than formatting)."""
-    return F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.dayofweek(ts))
+    return F.when(ts.isNotNull(), F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.dayofweek(ts)))
 
 
 def months_between_keys(start: Column, end: Column) -> Column:

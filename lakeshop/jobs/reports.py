@@ -240,3 +240,8 @@ def sampled_country_revenue(spark, data_dir, fraction=0.01, seed=42, as_of=None)
 
 def client_identity_clusters(spark, data_dir, as_of=None) -> DataFrame:
     return approximate.client_identity_clusters(Lake(spark, data_dir, as_of).clients)
+
+
+def purchase_rejects_by_month(spark, data_dir, as_of=None) -> DataFrame:
+    lake = Lake(spark, data_dir, as_of)
+    return quality.purchase_rejects_by_month(silver.classify_purchase_lines(lake.raw_purchases, lake.clients, as_of))

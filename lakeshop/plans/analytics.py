@@ -468,7 +468,11 @@ def purchase_sessions(purchases: DataFrame, gap_minutes: int = 30) -> DataFrame:
     time; the sort spills, so a busy client does not need to fit in memory.
     """
     dated = _dated(purchases)
-    sessions = dated.groupBy("id_client", F.session_window("date_achat", f"{int(gap_minutes)} minutes")).agg(
+    # Spark merges session windows that touch, so a window of exactly ``gap_minutes``
+    # would join purchases exactly ``gap_minutes`` apart; one microsecond less keeps
+    # "a gap of gap_minutes or more starts a new session".
+    gap = f"{int(gap_minutes) * 60 * 1_000_000 - 1} microseconds"
+    sessions = dated.groupBy("id_client", F.session_window("date_achat", gap)).agg(
         F.min("date_achat").alias("session_start"),
         F.max("date_achat").alias("session_end"),
         F.count(F.lit(1)).cast("bigint").alias("nb_achats"),

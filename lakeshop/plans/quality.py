@@ -400,3 +400,20 @@ def product_name_variants(classified: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("bigint").alias("purchases"))
         .select("raw_produit", clean_name(F.col("raw_produit")).alias("cleaned"), "purchases")
     )
+
+
+def purchase_rejects_by_month(classified: DataFrame) -> DataFrame:
+    """Per landing month and reject reason: rejected purchase lines and their share of the
+    month's landed lines, to watch data quality over time."""
+    month = F.concat(F.lpad(F.year("landed_at").cast("string"), 4, "0"), F.lit("-"),
+                     F.lpad(F.month("landed_at").cast("string"), 2, "0"))
+    per_month = classified.groupBy(month.alias("landed_month")).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        *[F.count_if(F.col("reason") == r).alias(f"_{r}") for r in ("duplicate", "amount", "orphan")],
+    )
+    rows = F.array(*[
+        F.struct(F.lit(r).alias("reason"), F.col(f"_{r}").cast("bigint").alias("rejected_lines"),
+                 pct(F.col(f"_{r}"), F.col("_lines")).alias("share_pct"))
+        for r in ("duplicate", "amount", "orphan")
+    ])
+    return per_month.select("landed_month", F.col("_lines").cast("bigint").alias("landed_lines"), F.inline(rows))

@@ -4,6 +4,7 @@ by hand from the cleaning and aggregation rules."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeshop.plans import gold, quality, serving, silver
 from tests import edge_data as E
@@ -146,3 +147,21 @@ def test_quality_checks(edge, spark):
     assert landing[E.CLIENT_FILE]["lines_landed"] == 6 and landing[E.CLIENT_FILE]["count_matches"] is True
     assert landing[E.PURCHASE_FILE]["count_matches"] is None
     assert landing["landing/achats/never_arrived.csv"]["missing"] is True
+
+
+def test_session_boundaries_and_weekday_of_missing_time(spark):
+    from lakeshop.plans import analytics
+
+    # Made-up purchase times around the 30-minute session gap.
+    times = ["2024-01-01 10:00:00", "2024-01-01 10:29:59.999999", "2024-01-01 10:59:59.999999",
+             "2024-01-01 11:30:00", "2024-01-02 09:00:00"]
+    rows = [(i, 1, t, 10.0) for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "id_achat long, id_client long, t string, montant double").select(
+        "id_achat", "id_client", F.col("t").cast("timestamp_ntz").alias("date_achat"), "montant")
+    sessions = sorted((r["nb_achats"], str(r["session_start"])) for r in analytics.purchase_sessions(df).collect())
+    # 29:59.999999 apart: same session; exactly 30 minutes apart: a new one
+    assert sessions == [(1, "2024-01-01 10:59:59.999999"), (1, "2024-01-01 11:30:00"),
+                        (1, "2024-01-02 09:00:00"), (2, "2024-01-01 10:00:00")]
+    kept = rows_by(silver.silver_purchases(E.raw_purchases(spark), silver.silver_clients(E.raw_clients(spark))),
+                   "id_achat")
+    assert kept[7]["jour_semaine"] is None
