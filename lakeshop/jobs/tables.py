@@ -131,7 +131,13 @@ def client_lookup(spark, data_dir, client_id=None, as_of=None) -> DataFrame:
     lake = Lake(spark, data_dir, as_of)
     if client_id is None:
         client_id = busiest_client_id(lake.raw_purchases)
-    return serving.client_lookup(lake.client_summary, client_id)
+    # The id filter can only apply after the first-copy dedup (an earlier copy may name
+    # another client), but it does apply before the per-client aggregation.
+    from pyspark.sql import functions as F
+
+    one = F.col("id_client") == F.lit(int(client_id))
+    summary = gold.client_summary(lake.clients.filter(one), lake.purchases.filter(one), as_of)
+    return serving.client_lookup(summary, client_id)
 
 
 def busiest_client_id(raw_purchases: DataFrame) -> int:
