@@ -117,7 +117,11 @@ def export_json_documents(df: DataFrame, path: str) -> tuple[int, int]:
     return int(got["docs"]), int(got["nulls"])
 
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "emptyValue": ""}
+# Spark's CSV writer trims cell padding unless told not to; text is kept exactly.
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_csv(df: DataFrame, path: str) -> int:

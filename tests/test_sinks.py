@@ -114,3 +114,28 @@ def test_generated_purchases_follow_their_laws(spark, small_dir):
     again = pipeline.generate_purchases(spark, small_dir, avg_purchases_per_client=3, seed=7,
                                         as_of="2024-06-30 00:00:00")
     assert again.exceptAll(rows).count() == 0
+
+
+def test_landing_csv_reader_keeps_text_and_order(spark, scratch_dir):
+    from lakeshop.plans import silver as silver_plans
+    from lakeshop.sources.landing import read_landing_csv
+
+    raw = E.raw_clients(spark).orderBy("source_line").drop("source_file", "source_line", "landed_at")
+    sinks.export_csv(raw.coalesce(1), f"{scratch_dir}/clients_csv")
+    landed = read_landing_csv(spark, f"{scratch_dir}/clients_csv", "clients")
+    rows = landed.orderBy("source_line").collect()
+    assert [r["id_client"] for r in rows] == [r[0] for r in E.CLIENT_LINES]
+    # cells are kept as text, padding included; empty cells read back as null
+    assert rows[0]["nom"] == E.CLIENT_LINES[0][1] and rows[3]["email"] is None
+    cleaned = {r["id_client"]: r["nom"] for r in silver_plans.silver_clients(landed).collect()}
+    assert cleaned[1] == "Anne O'Neil"  # the first copy in file order wins
+
+
+def test_csv_round_trip_keeps_padding_and_empty_text(spark, scratch_dir):
+    # Made-up text values with padding, a tab, a quote and an empty string.
+    df = spark.createDataFrame([(1, "  padded  "), (2, "\ttab"), (3, 'a "b"'), (4, None), (5, "")],
+                               "id long, text string")
+    sinks.export_csv(df, f"{scratch_dir}/pad")
+    back = {r["id"]: r["text"] for r in sinks.read_csv(spark, f"{scratch_dir}/pad", df.schema).collect()}
+    assert back[1] == "  padded  " and back[2] == "\ttab" and back[3] == 'a "b"'
+    assert back[4] is None and back[5] in ("", None)  # empty text and null read back alike
