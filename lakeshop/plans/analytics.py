@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from lakeshop.functions.dates import as_of_literal, month_key, months_between_keys
 from lakeshop.functions.numeric import EXACT, exact_mean, exact_sum, floor_days, hours_between, pct, round2
 from lakeshop.operators.ranking import rank_by_value, row_positions, value_prefix
-from lakeshop.operators.relational import arg_max_label
 
 MONTH = "annee_mois"
 
