@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakeshop.functions.dates import as_of_literal, month_key, months_between_keys
 from lakeshop.functions.numeric import EXACT, exact_mean, exact_sum, floor_days, hours_between, pct, round2
 from lakeshop.operators.ranking import rank_by_value, row_positions, value_prefix
+from lakeshop.session import shared_dir
 
 MONTH = "annee_mois"
 
@@ -307,6 +308,9 @@ def rfm_scores(summary: DataFrame, as_of=None) -> DataFrame:
         F.col("nb_achats").cast("bigint").alias("frequency"),
         F.col("montant_total").alias("monetary"),
     )
+    # Three ranks read the client-level base: materialise it once.
+    shared_dir(summary.sparkSession)
+    base = base.checkpoint(eager=True)
     n = base.select(F.count(F.lit(1))).scalar()
     r = rank_by_value(base, "recency_days", descending=True).withColumnRenamed("rows_before", "_r")
     f = rank_by_value(r, "frequency").withColumnRenamed("rows_before", "_f")
@@ -351,7 +355,8 @@ def revenue_concentration(summary: DataFrame, shares: tuple[int, ...] = (1, 10,
     (descending): a total whose group straddles ``k`` contributes only its first rows,
     and equal totals are interchangeable for the sum.
     """
-    buyers = _buyers(summary)
+    shared_dir(summary.sparkSession)
+    buyers = _buyers(summary).select("id_client", "montant_total").checkpoint(eager=True)
     prefix = value_prefix(buyers, "montant_total", descending=True)
     n = buyers.select(F.count(F.lit(1))).scalar()
     amount = F.col("montant_total").cast(EXACT)
@@ -385,7 +390,9 @@ def registration_to_first_purchase(summary: DataFrame) -> DataFrame:
 
 def client_rank_in_country(summary: DataFrame) -> DataFrame:
     """Each buyer's spend rank and share inside their country (equal totals share a rank)."""
-    base = _buyers(summary).filter(F.col("pays").isNotNull()).select("id_client", "pays", "montant_total")
+    shared_dir(summary.sparkSession)
+    base = _buyers(summary).filter(F.col("pays").isNotNull()).select(
+        "id_client", "pays", "montant_total").checkpoint(eager=True)
     ranked = rank_by_value(base, "montant_total", partition_by=["pays"], descending=True)
     totals = base.groupBy("pays").agg(exact_sum(F.col("montant_total")).alias("_country"))
     return ranked.join(totals, "pays").select(
