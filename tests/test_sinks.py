@@ -139,3 +139,18 @@ def test_csv_round_trip_keeps_padding_and_empty_text(spark, scratch_dir):
     back = {r["id"]: r["text"] for r in sinks.read_csv(spark, f"{scratch_dir}/pad", df.schema).collect()}
     assert back[1] == "  padded  " and back[2] == "\ttab" and back[3] == 'a "b"'
     assert back[4] is None and back[5] in ("", None)  # empty text and null read back alike
+
+
+def test_landing_twice_gives_the_same_bronze_rows(spark, scratch_dir):
+    from lakeshop.sources.landing import bronze_paths
+
+    data = E.write_landing_zone(spark, f"{scratch_dir}/landing")
+    lake = f"{scratch_dir}/lake"
+    first = pipeline.land_raw_files(spark, data, lake).collect()
+    bronze = {k: spark.read.parquet(p).collect() for k, p in bronze_paths(lake).items()}
+    again = pipeline.land_raw_files(spark, data, lake).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    for k, p in bronze_paths(lake).items():
+        assert sorted(map(tuple, spark.read.parquet(p).collect())) == sorted(map(tuple, bronze[k]))
+    # every raw line is landed unchanged, padding and tokens included
+    assert sorted(map(tuple, bronze["clients"])) == sorted(map(tuple, E.raw_clients(spark).collect()))
