@@ -436,11 +436,11 @@ def inter_purchase_gaps(purchases: DataFrame) -> DataFrame:
     minimum and maximum in hours.
 
     The mean telescopes to (last - first) / (n - 1). Minimum and maximum need the
-    consecutive gaps: they are found inside each (client, day) in parallel, and across
-    days from one first/last row per (client, day), so a busy client is spread over
-    its days.
+    consecutive gaps: they are found inside each (client, hour) in parallel, and across
+    hours from one first/last row per (client, hour), so a busy client is spread over
+    the hours of its history.
     """
-    dated = _dated(purchases).select("id_client", "date_achat", F.to_date("date_achat").alias("_day"))
+    dated = _dated(purchases).select("id_client", "date_achat", F.date_trunc("hour", "date_achat").alias("_day"))
     in_day = Window.partitionBy("id_client", "_day").orderBy("date_achat")
     within = dated.select(
         "id_client",
