@@ -76,8 +76,8 @@ def constraint_violations(gold_tables: dict[str, DataFrame]) -> DataFrame:
         row = per_key.agg(F.array(*[
             F.struct(F.lit(label).alias("check"), F.coalesce(v, F.lit(0)).cast("bigint").alias("violations"))
             for label, v in checks
-        ]).alias("_checks"))
-        frames.append(row.select(F.lit(name).alias("table_name"), F.inline("_checks")))
+        ]).alias("_results"))
+        frames.append(row.select(F.lit(name).alias("table_name"), F.inline("_results")))
     return _union_all(frames)
 
 
