@@ -5,11 +5,13 @@ Every function takes ``(spark, data_dir)`` and returns one row per document or p
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshop.llm import host_reputation, mixing, quality_rules
-from lakeshop.session import shared_dir
+from lakeshop.llm import decontaminate, host_reputation, mixing, quality_rules, simhash_trie, token_store
+from lakeshop.session import new_lake_dir, shared_dir
 from lakeshop.sources.raw import read_table
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -51,3 +53,28 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     mixed, name = mixing.mix(docs)
     return mixed.select("doc_id", *[F.col(name)[k].alias(k) for k in ("size", "source_size", "target", "taken")])
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    groups = simhash_trie.near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token files of ``docs`` to a new folder and read every document back."""
+    spark = docs.sparkSession
+    path = new_lake_dir(spark, "tokens")
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_store.write_tokens(docs, path, tokenizer)
+    return token_store.read_tokens(spark, path, with_ids=False)
+
+
+def write_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document in the token files."""
+    return encode_documents(read_table(spark, data_dir, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the place."""
+    return decontaminate.benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
