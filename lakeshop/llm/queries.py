@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshop.llm import decontaminate, host_reputation, mixing, quality_rules, simhash_trie, token_store
+from lakeshop.llm import decontaminate, host_reputation, mixing, quality_rules, repeated_bytes, repeated_words, simhash_trie, token_store
 from lakeshop.session import new_lake_dir, shared_dir
 from lakeshop.sources.raw import read_table
 
@@ -78,3 +78,13 @@ def write_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the place."""
     return decontaminate.benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def remove_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 13-word passages of earlier documents."""
+    return repeated_words.remove_repeated_words(read_table(spark, data_dir, "documents")).drop("kept_text")
+
+
+def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that occur earlier."""
+    return repeated_bytes.remove_repeated_bytes(read_table(spark, data_dir, "documents")).drop("kept")
