@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshop.llm import decontaminate, host_reputation, mixing, quality_rules, repeated_bytes, repeated_words, simhash_trie, token_store
+from lakeshop.llm import (decontaminate, host_reputation, katz_model, mixing, page_text, quality_rules, repeated_bytes,
+                          repeated_words, simhash_trie, token_store)
 from lakeshop.session import new_lake_dir, shared_dir
 from lakeshop.sources.raw import read_table
 
@@ -88,3 +89,19 @@ def remove_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 100-byte strings that occur earlier."""
     return repeated_bytes.remove_repeated_bytes(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a model that a seventh of them is held out from."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = katz_model.train(docs.filter(~held_out))
+    return katz_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a model fitted on pages that mark theirs."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return page_text.extract(pages, page_text.train(pages)).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
