@@ -45,9 +45,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, doc_id: str = "doc
     """doc_id, n_bytes, n_removed, n_spans (runs of removed bytes), kept (binary: the
     remaining bytes may cut a character) and kept_sha256 of every document."""
     shared_dir(docs.sparkSession)
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(doc_id).cast("long"), F.lit(FIRST)).alias("doc"),
-                       F.col(text).alias("text"))
-    spans = repeated_spans(rows.select("doc", "text"), window, GRAM, byte_tokens, gram_ranks, within=True)
+    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(FIRST)).alias("doc"), F.col(text).alias("text"))
+    found = repeated_spans(rows, window, GRAM, byte_tokens, gram_ranks, within=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,5 +61,5 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, doc_id: str = "doc
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 6, kinds)],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
-    return rows.join(spans, "doc", "left").select("doc_id", "text", "spans").mapInArrow(
+    return found.select(F.nullif("doc", F.lit(FIRST)).alias("doc_id"), "text", "spans").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")

@@ -53,9 +53,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, doc_id: str = "doc_
     """doc_id, n_words, n_removed and kept_text (words joined by a space) of every document,
     with kept_sha256, the SHA-256 of kept_text."""
     shared_dir(docs.sparkSession)
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(doc_id).cast("long"), F.lit(FIRST)).alias("doc"),
-                       F.col(text).alias("text"))
-    spans = repeated_spans(rows.select("doc", "text"), window, 2, word_tokens, pair_names, within=False)
+    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(FIRST)).alias("doc"), F.col(text).alias("text"))
+    found = repeated_spans(rows, window, 2, word_tokens, pair_names, within=False)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,5 +68,5 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, doc_id: str = "doc_
                 zip(*out) if out else [[]] * 5, (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()))],
                 ["doc_id", "n_words", "n_removed", "kept_text", "kept_sha256"])
 
-    return rows.join(spans, "doc", "left").select("doc_id", "text", "spans").mapInArrow(
+    return found.select(F.nullif("doc", F.lit(FIRST)).alias("doc_id"), "text", "spans").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string")

@@ -30,6 +30,7 @@ BATCH_TOKENS = 2_000_000
 POSITION_BITS = np.uint64(40)
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd, so they have inverses modulo 2**64
 NO_ANCHOR = np.uint64(2**24 - 1)
+SPAN_BITS = 14
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -127,13 +128,15 @@ def _batches(batches: Iterator[pa.RecordBatch], tokenize: Callable, spans: bool)
         yield np.array(ids, np.int64), places, np.concatenate(parts), np.cumsum([len(p) for p in parts])
 
 
-def _rows(**columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({k: pa.array(v.view(np.int64) if v.dtype == np.uint64 else v) for k, v in columns.items()})
+def _rows(core: np.ndarray, whole: np.ndarray, doc: np.ndarray, place: np.ndarray, n: np.ndarray, repeated: np.ndarray) -> pa.RecordBatch:
+    """Rows to shuffle, with place, n and repeated packed into one number to keep them short."""
+    span = (place << SPAN_BITS) | (n.astype(np.int64) << 1) | repeated
+    return pa.RecordBatch.from_pydict({"core": core.view(np.int64), "whole": whole.view(np.int64), "doc": doc, "span": span})
 
 
 def repeated_spans(docs: DataFrame, window: int, gram: int, tokenize: Callable, score: Callable, within: bool) -> DataFrame:
-    """doc and spans (array of start, n): the windows start .. start + n - 1 of the document
-    occur earlier. ``docs`` has doc (long, not null) and text.
+    """``docs`` with spans (array of place, n): the windows place .. place + n - 1 of the
+    document occur earlier; null if none does. ``docs`` has just doc (long, not null) and text.
 
     ``tokenize`` gives a text's tokens as uint64, ``score`` their anchors' ranks. ``within``:
     an earlier place in the same document counts too.
@@ -146,7 +149,7 @@ def repeated_spans(docs: DataFrame, window: int, gram: int, tokenize: Callable,
             repeated = _first_of_equals((whole, core), doc, place, within)
             # Settled segments have no more to meet: their key only spreads them.
             core = np.where(repeated, scramble(start.astype(np.uint64) + whole), core)
-            yield _rows(core=core, whole=whole, doc=doc, place=place, n=count.astype(np.int32), repeated=repeated)
+            yield _rows(core=core, whole=whole, doc=doc, place=place, n=count, repeated=repeated)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, spans, tokens, ends in _batches(batches, tokenize, True):
@@ -159,15 +162,19 @@ def repeated_spans(docs: DataFrame, window: int, gram: int, tokenize: Callable,
             doc, place = ids[text], at - begin[text]
             repeated = _first_of_equals((one, two), doc, place, within)
             one = np.where(repeated, scramble(at.astype(np.uint64) + one), one)
-            yield _rows(core=one, whole=two, doc=doc, place=place, n=np.ones(len(at), np.int32), repeated=repeated)
+            yield _rows(core=one, whole=two, doc=doc, place=place, n=np.ones_like(at), repeated=repeated)
 
-    columns = "core long, whole long, doc long, place long, n int, repeated boolean"
-    here, same, group = F.struct("doc", "place"), Window.partitionBy("core", "whole"), Window.partitionBy("core")
+    columns = "core long, whole long, doc long, span long"
+    same, group = Window.partitionBy("core", "whole").orderBy("doc", "span"), Window.partitionBy("core")
 
     def later(rows: DataFrame) -> DataFrame:
-        first = F.min(here).over(same)
-        after = (first["doc"] < F.col("doc")) | (F.lit(within) & (first < here))
-        return rows.withColumn("repeated", F.col("repeated") | after)
+        # Nothing is computed below the window, so only the four columns are shuffled.
+        place, n = F.shiftright("span", SPAN_BITS), F.shiftright("span", 1).bitwiseAND(F.lit((1 << (SPAN_BITS - 1)) - 1))
+        firsts = rows.select("*", F.first("doc").over(same).alias("first_doc"), F.first("span").over(same).alias("first_span"))
+        after = (F.col("first_doc") < F.col("doc")) | (
+            F.lit(within) & (F.col("first_doc") == F.col("doc")) & (F.shiftright("first_span", SPAN_BITS) < place))
+        return firsts.select("core", "whole", "doc", place.alias("place"), n.cast("int").alias("n"),
+                             ((F.col("span").bitwiseAND(F.lit(1)) == 1) | after).alias("repeated"))
 
     found = (later(docs.mapInArrow(cut, columns))
              .withColumn("mixed", F.min("whole").over(group) != F.max("whole").over(group))
@@ -175,12 +182,15 @@ def repeated_spans(docs: DataFrame, window: int, gram: int, tokenize: Callable,
              .groupBy("doc").agg(
                  F.collect_list(F.when(F.col("repeated"), F.struct("place", "n"))).alias("spans"),
                  F.collect_list(F.when(~F.col("repeated"), F.struct("place", "n"))).alias("open")).checkpoint())
+    # Both joins with the texts take the same columns by the same key, so that Spark shuffles
+    # the texts once and reuses them.
     borders = docs.join(found.filter(F.size("open") > 0).select("doc", "open"), "doc").select("doc", "text", "open")
     single = later(borders.mapInArrow(compare, columns)).filter("repeated").groupBy("doc").agg(
         F.collect_list(F.struct("place", "n")).alias("more"))
     none = F.array().cast("array<struct<place:bigint,n:int>>")
-    return found.select("doc", "spans").join(single, "doc", "full").select(
-        "doc", F.concat(F.coalesce("spans", none), F.coalesce("more", none)).alias("spans")).filter(F.size("spans") > 0)
+    spans = found.select("doc", "spans").join(single, "doc", "left").select(
+        "doc", F.concat("spans", F.coalesce("more", none)).alias("spans")).filter(F.size("spans") > 0)
+    return docs.join(spans, "doc", "left")
 
 
 def covered(n_tokens: int, spans: list[dict] | None, window: int) -> np.ndarray:
