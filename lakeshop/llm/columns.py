@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshop.session import new_lake_dir
+
 # Words are runs of anything but ASCII white space.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
@@ -36,3 +38,23 @@ def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows, else as it is, to be
     joined by shuffle. ``df`` is counted, so pass a checkpointed or otherwise cheap one."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+# Lets Spark delete a query's shuffle files when the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new folder in the cluster's shared one and read back, with the disk
+    that its shuffles took given free."""
+    spark, path = df.sparkSession, new_lake_dir(df.sparkSession, purpose)
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.parquet(path)

@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshop.llm.columns import stored
+
 BATCH_TOKENS = 2_000_000
 POSITION_BITS = np.uint64(40)
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd, so they have inverses modulo 2**64
@@ -176,12 +178,12 @@ def repeated_spans(docs: DataFrame, window: int, gram: int, tokenize: Callable,
         return firsts.select("core", "whole", "doc", place.alias("place"), n.cast("int").alias("n"),
                              ((F.col("span").bitwiseAND(F.lit(1)) == 1) | after).alias("repeated"))
 
-    found = (later(docs.mapInArrow(cut, columns))
+    found = stored(later(docs.mapInArrow(cut, columns))
              .withColumn("mixed", F.min("whole").over(group) != F.max("whole").over(group))
              .filter(F.col("repeated") | F.col("mixed"))
              .groupBy("doc").agg(
                  F.collect_list(F.when(F.col("repeated"), F.struct("place", "n"))).alias("spans"),
-                 F.collect_list(F.when(~F.col("repeated"), F.struct("place", "n"))).alias("open")).checkpoint())
+                 F.collect_list(F.when(~F.col("repeated"), F.struct("place", "n"))).alias("open")), "repeats")
     # Both joins with the texts take the same columns by the same key, so that Spark shuffles
     # the texts once and reuses them.
     borders = docs.join(found.filter(F.size("open") > 0).select("doc", "open"), "doc").select("doc", "text", "open")
