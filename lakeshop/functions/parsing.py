@@ -13,10 +13,10 @@ from lakeshop.functions.text import null_if_token, strip
 
 # year-month-day, optionally a space and hour:minute:second; one or two digits per
 # field, four for the year.
-TIMESTAMP_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{1,2}):(\d{1,2}):(\d{1,2}))?$"
+TIMESTAMP_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{1,2}):(\d{1,2}):(\d{1,2}))?\z"
 
 # A plain decimal number with an optional sign and exponent.
-AMOUNT_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+AMOUNT_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def parse_timestamp(c: Column) -> Column:
@@ -30,7 +30,7 @@ def parse_timestamp(c: Column) -> Column:
     fields = F.split(c, "[- :]", -1)
 
     def part(i: int) -> Column:
-        return F.coalesce(F.get(fields, i), F.lit("0")).cast("int")
+        return F.coalesce(F.get(fields, i), F.lit("0")).try_cast("int")
 
     hour, minute, second = part(3), part(4), part(5)
     ts = F.try_make_timestamp_ntz(part(0), part(1), part(2), hour, minute, second)

@@ -8,6 +8,8 @@ they are fully computed, and a re-run on the same input writes the same rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from lakeshop.sources.raw import RAW_CLIENTS_SCHEMA, RAW_PURCHASES_SCHEMA
 
 SILVER_TABLES = {"silver_clients": "silver_clients", "silver_purchases": "silver_achats"}
 REJECTS_TABLE = "silver_achats_rejects"
+LOG = logging.getLogger(__name__)
 GOLD_TABLES = ("client_summary", "product_analytics", "monthly_sales", "country_analytics")
 
 
@@ -128,8 +131,8 @@ def read_silver(spark: SparkSession, lake_dir: str) -> tuple[DataFrame, DataFram
             spark.read.parquet(f"{lake_dir}/{SILVER_TABLES['silver_purchases']}"))
 
 
-def build_gold(spark: SparkSession, lake_dir: str, as_of=None) -> dict[str, str]:
-    """Write the four gold tables from the stored silver tables.
+def build_gold(spark: SparkSession, lake_dir: str, as_of=None, written: set[str] | None = None) -> dict[str, str]:
+    """Write the four gold tables from the stored silver tables, adding each to ``written``.
 
     Silver is read once and cached for the four builders; gold tables go to their own
     folders, so no table is written while it is being read.
@@ -147,6 +150,8 @@ def build_gold(spark: SparkSession, lake_dir: str, as_of=None) -> dict[str, str]
         for name, df in tables.items():
             paths[name] = f"{lake_dir}/gold/{name}"
             sinks.write_table(df, paths[name])
+            if written is not None:
+                written.add(name)
         return paths
     finally:
         clients.unpersist()
@@ -184,33 +189,37 @@ REPORT_SCHEMA = ("table_name string, rows_in bigint, rows_out bigint, duplicates
 
 def full_refresh_report(spark, data_dir, lake_dir=None, as_of=DEFAULT_AS_OF, skip_validation=False) -> DataFrame:
     """Land bronze, build silver (clients before purchases) and gold with one clock, and
-    report rows in, out and removed per table. A failed stage stops the later ones and
-    every table it did not write is reported as FAILED."""
+    report rows in, out and removed per table. A failed stage stops the later ones and is
+    logged with its error; every row then says FAILED, and only finished tables have counts."""
     lake_dir = _lake_dir(spark, lake_dir)
     written: set[str] = set()
+    stage = "landing"
     try:
         land(spark, data_dir, lake_dir, skip_validation)
         bronze_clients, bronze_purchases = read_bronze(spark, lake_dir)
+        stage = "silver"
         build_silver(spark, bronze_clients, bronze_purchases, lake_dir, as_of)
         written |= {"silver_clients", "silver_purchases"}
-        build_gold(spark, lake_dir, as_of)
-        written |= set(GOLD_TABLES)
+        stage = "gold"
+        build_gold(spark, lake_dir, as_of, written)
     except Exception:
-        # The stage that failed and every later one are reported as FAILED below.
-        pass
+        LOG.exception("refresh of %s failed in stage %s", lake_dir, stage)
+    tables = ("silver_clients", "silver_purchases", *GOLD_TABLES)
+    status = F.lit("SUCCESS" if written.issuperset(tables) else "FAILED")
 
     frames = []
     if "silver_clients" in written:
         frames.append(silver_report(spark, bronze_clients, bronze_purchases, lake_dir)
-                      .withColumn("status", F.lit("SUCCESS")))
-    if written >= set(GOLD_TABLES):
-        for name, df in read_gold(spark, lake_dir).items():
+                      .withColumn("status", status))
+    for name in GOLD_TABLES:
+        if name in written:
+            df = spark.read.parquet(f"{lake_dir}/gold/{name}")
             frames.append(df.agg(F.count(F.lit(1)).cast("bigint").alias("rows_out")).select(
                 F.lit(name).alias("table_name"), F.lit(None).cast("bigint").alias("rows_in"), "rows_out",
                 *[F.lit(None).cast("bigint").alias(c) for c in ("duplicates_removed", "bad_amounts", "orphans_removed")],
-                F.lit("SUCCESS").alias("status"),
+                status.alias("status"),
             ))
-    failed = [t for t in ("silver_clients", "silver_purchases", *GOLD_TABLES) if t not in written]
+    failed = [t for t in tables if t not in written]
     if failed:
         frames.append(spark.createDataFrame([(t, None, None, None, None, None, "FAILED") for t in failed],
                                             REPORT_SCHEMA))

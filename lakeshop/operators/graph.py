@@ -44,7 +44,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(kept).filter(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Map every node to the smallest node id of its component.
 
     ``nodes`` has a column ``id``; ``edges`` has columns ``u`` and ``v`` (both ids).
@@ -54,7 +54,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     current = edges.select(F.col("u").cast("bigint"), F.col("v").cast("bigint")).filter(
         F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v"))
     ).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
         changed = (
             nxt.join(current, ["u", "v"], "left_anti").limit(1).count()
@@ -63,8 +63,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         current = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At convergence every edge points a node at its component's smallest id.
     parent = current.groupBy("u").agg(F.min("v").alias("component"))
     return nodes.select(F.col("id").cast("bigint").alias("id")).distinct().join(

@@ -96,7 +96,7 @@ def publish_table(df: DataFrame, key: str, path: str, mode: str = "replace", fmt
                       observe=obs)
         return int(obs.get["rows"]), None
     except Exception as exc:
-        return 0, f"{type(exc).__name__}: {exc}"[:500]
+        return 0, f"{type(exc).__name__}: {exc}"
 
 
 def export_json_documents(df: DataFrame, path: str) -> tuple[int, int]:
@@ -133,4 +133,4 @@ def export_csv(df: DataFrame, path: str) -> int:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a CSV export with its table's schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true").csv(path)

@@ -107,3 +107,8 @@ def test_floor_days(spark, start, end, days):
     df = spark.createDataFrame([(start, end)], "a string, b string").select(
         F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"))
     assert df.select(numeric.floor_days(F.col("a"), F.col("b"))).first()[0] == days
+
+
+def test_line_breaks_after_a_time_give_null(spark):
+    values = ["2024-01-05\n", "2024-01-05\u2028", "2024-01-05 1:2:3\n", "2024-01-05\r\n"]
+    assert run(spark, values, parsing.parse_timestamp) == [None] * 4

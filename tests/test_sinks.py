@@ -154,3 +154,16 @@ def test_landing_twice_gives_the_same_bronze_rows(spark, scratch_dir):
         assert sorted(map(tuple, spark.read.parquet(p).collect())) == sorted(map(tuple, bronze[k]))
     # every raw line is landed unchanged, padding and tokens included
     assert sorted(map(tuple, bronze["clients"])) == sorted(map(tuple, E.raw_clients(spark).collect()))
+
+
+def test_refresh_reports_a_failed_stage(spark, scratch_dir, monkeypatch, caplog):
+    data = E.write_landing_zone(spark, f"{scratch_dir}/landing")
+
+    def fail(*args):
+        raise ValueError("no months today")
+
+    monkeypatch.setattr(pipeline.gold, "monthly_sales", fail)
+    rows = {r["table_name"]: r for r in pipeline.full_refresh_report(spark, data, f"{scratch_dir}/lake", E.AS_OF).collect()}
+    assert len(rows) == 6 and {r["status"] for r in rows.values()} == {"FAILED"}
+    assert rows["silver_clients"]["rows_out"] > 0 and rows["monthly_sales"]["rows_out"] is None
+    assert "no months today" in caplog.text

@@ -77,6 +77,17 @@ def test_incremental_merge_with_stops_equals_batch(spark, scratch_dir):
     assert same_rows(merger.purchases(), purchases)
 
 
+def test_files_that_land_between_merges_are_merged(spark, scratch_dir):
+    rc, ra, files = raw_tables(spark)
+    clients, purchases = batch_tables(spark)
+    for first, then in ((2, 2), (1, 3), (3, 1)):
+        state = f"{scratch_dir}/late-{first}-{then}"
+        merge_landed_files(spark, rc, ra, files.filter("file_name != 'p2.csv'"), state, first, AS_OF)
+        merger = merge_landed_files(spark, rc, ra, files, state, then, AS_OF)
+        assert same_rows(merger.purchases(), purchases)
+        assert same_rows(merger.clients(), clients)
+
+
 def write_landing_file(spark, folder, kind, name, df, landed):
     target = f"{folder}/{kind}"
     os.makedirs(target, exist_ok=True)
@@ -112,3 +123,12 @@ def test_stream_restarts_and_ends_equal_to_batch(spark, scratch_dir):
     assert same_rows(stream.daily_revenue(), daily_revenue(kept))
 
 
+
+def test_late_client_file_closes_no_day(spark, scratch_dir):
+    rc, ra, _ = raw_tables(spark)
+    landing = f"{scratch_dir}/landing"
+    write_landing_file(spark, landing, "achats", "p1", ra.filter("source_file = 'p1.csv'"), T[1])
+    write_landing_file(spark, landing, "clients", "c2", rc.filter("source_file = 'c2.csv'"), T[2])
+    stream = SilverStream(spark, f"{scratch_dir}/stream", AS_OF)
+    stream.run(landing)
+    assert stream.daily_revenue().count() == 0  # p1 landed on 2 March: 28 February may still change
