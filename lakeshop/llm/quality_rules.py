@@ -69,10 +69,9 @@ def _repeat_words(words: Column) -> Column:
     return let(hashes, covered)
 
 
-def measure(docs: DataFrame, text: str = "text") -> tuple[DataFrame, str]:
-    """``docs`` with one added struct column of counts and ratios, and that column's name."""
-    words, name = free_name(docs, "words_of_text"), free_name(docs, "measures")
-    w, t = F.col(words), F.coalesce(F.col(text), F.lit(""))
+def measures_of(words: Column, text: Column) -> Column:
+    """All counts and ratios of a text and its words, as one struct."""
+    w, t = words, F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(t, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     counts = F.struct(
         F.size(w).cast("long").alias("n_words"),
@@ -98,8 +97,14 @@ def measure(docs: DataFrame, text: str = "text") -> tuple[DataFrame, str]:
             (c["lines"]["n_dup_lines"] / F.greatest(c["lines"]["n_lines"], F.lit(1))).alias("dup_line_share"),
         )
 
-    out = docs.withColumn(words, split_words(F.col(text))).withColumn(name, let(counts, ratios))
-    return out.drop(words), name
+    return let(counts, ratios)
+
+
+def measure(docs: DataFrame, text: str = "text") -> tuple[DataFrame, str]:
+    """``docs`` with one added struct column of counts and ratios, and that column's name."""
+    words, name = free_name(docs, "words_of_text"), free_name(docs, "measures")
+    split = docs.withColumn(words, split_words(F.col(text)))
+    return split.withColumn(name, measures_of(F.col(words), F.col(text))).drop(words), name
 
 
 def failed_rules(measures: Column, rules: tuple[Rule, ...] = DEFAULT_RULES) -> Column:
@@ -117,5 +122,8 @@ def failed_rules(measures: Column, rules: tuple[Rule, ...] = DEFAULT_RULES) -> C
 
 def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
     """The rows of ``docs`` that break no rule, with the columns of ``docs``."""
-    measured, name = measure(docs, text)
-    return measured.filter(F.size(failed_rules(F.col(name), rules)) == 0).drop(name)
+    # One expression that names each part once: a filter on added columns would be pushed below
+    # them and repeat their expressions for every rule.
+    good = let(split_words(F.col(text)), lambda w: let(
+        measures_of(w, F.col(text)), lambda m: F.size(failed_rules(m, rules)) == 0))
+    return docs.filter(good)
