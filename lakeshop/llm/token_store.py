@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -34,6 +35,7 @@ from lakeshop.llm.columns import small_side
 
 SHARD_BYTES = 4_000_000
 CACHE_WORDS, CACHE_CHARS = 400_000, 48
+WORDS_A_CALL, WORD_END, LAST_LATIN = 256, "</w>", "\u024f"
 DICTIONARY_BYTES = 32_768
 # The dictionary is fitted on so many documents of at most so many characters.
 SAMPLE_DOCS, SAMPLE_CHARS = 500, 4_096
@@ -44,8 +46,10 @@ _encoders: dict[str, "WordEncoder"] = {}
 class WordEncoder:
     """Encodes texts as bytes of ids, remembering the ids of words.
 
-    The tokenizer must never join characters across ASCII white space, as is so for
-    vocabularies with word ends; a text's ids are then those of its words in a row.
+    The tokenizer must never join characters across ASCII white space, nor a letter or digit
+    with the punctuation after it, and must ignore case, as is so for lower-case vocabularies
+    with word ends. A text's ids are then those of its words in a row, and a new word costs
+    nothing if it is a known one with other capitals or a comma behind it.
     """
 
     def __init__(self, path: str):
@@ -53,30 +57,64 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        vocabulary = self.tokenizer.get_vocab()
+        self.id_bytes = 2 if max(vocabulary.values(), default=0) < 1 << 16 else 4
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
-        kind = f"<u{self.id_bytes}"
         words = [_ascii_split(t or "") for t in texts]
-        new = list({w for ws in words for w in ws}.difference(self.known))
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        once = {w: np.array(e.ids, kind).tobytes() for w, e in zip(new, coded)}
-        self.known.update(once)
-        end = np.array([end_id], kind).tobytes()
+        new = {w: _parts(w) for w in {w for ws in words for w in ws}.difference(self.known)}
+        added = list({p for parts in new.values() for p in parts}.difference(self.known))
+        self.known.update(self._ids(added))
+        for word, parts in new.items():
+            self.known[word] = b"".join([self.known[p] for p in parts])
+        end = np.array([end_id], f"<u{self.id_bytes}").tobytes()
         out = [b"".join(map(self.known.__getitem__, ws)) + end for ws in words]
-        room = CACHE_WORDS - len(self.known) + len(new)
-        for i, word in enumerate(new):  # long words and those beyond the memory's size are forgotten
+        added += [w for w, parts in new.items() if parts != (w,)]
+        room = CACHE_WORDS - len(self.known) + len(added)
+        for i, word in enumerate(added):  # long words and those beyond the memory's size are forgotten
             if i >= room or len(word) > CACHE_CHARS:
-                del self.known[word]
+                self.known.pop(word, None)
         return out
 
-
-_BREAKS = str.maketrans("\t\n\x0b\x0c\r", "     ")
+    def _ids(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word. Words of letters end in one token that ends a word, so many
+        are encoded as one text and told apart by those tokens."""
+        plain = [w for w in words if w.isalpha()]
+        rows = [plain[i:i + WORDS_A_CALL] for i in range(0, len(plain), WORDS_A_CALL)]
+        found, alone = {}, [w for w in words if not w.isalpha()]
+        for row, coded in zip(rows, self.tokenizer.encode_batch_fast([" ".join(r) for r in rows], add_special_tokens=False)):
+            ids = np.array(coded.ids, f"<u{self.id_bytes}")
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * self.id_bytes
+            if len(ends) == len(row):
+                data = ids.tobytes()
+                found.update((w, data[a:b]) for w, a, b in zip(row, [0, *ends.tolist()], ends.tolist()))
+            else:
+                alone += row
+        coded = self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)
+        found.update((w, np.array(c.ids, f"<u{self.id_bytes}").tobytes()) for w, c in zip(alone, coded))
+        return found
+
+
+def _parts(word: str) -> tuple[str, ...]:
+    """A word in lower case, cut before the punctuation it ends in. Words with a character that
+    may act across such a cut (a special token's ``|``, a last letter beyond Latin) stay whole."""
+    if "|" in word:
+        return (word,)
+    if word.isascii():
+        word = word.lower()
+    stem = word.rstrip(string.punctuation)
+    if len(stem) in (0, len(word)) or not stem[-1].lower().isalnum() or stem[-1] > LAST_LATIN:
+        return (word,)
+    return stem, word[len(stem):]
 
 
 def _ascii_split(text: str) -> list[str]:
-    return [w for w in text.translate(_BREAKS).split(" ") if w]
+    for white in "\t\n\x0b\x0c\r":
+        text = text.replace(white, " ")
+    return [w for w in text.split(" ") if w]
 
 
 def encoder(path: str) -> WordEncoder:
