@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshop.functions.dates import DEFAULT_AS_OF
-from lakeshop.jobs.tables import Lake
+from lakeshop.jobs.tables import REJECTS_TABLE, SILVER_TABLES, Lake
 from lakeshop.plans import gold, quality, silver
 from lakeshop.session import new_lake_dir, shared_dir
 from lakeshop.sources import generator, sinks
 from lakeshop.sources.landing import bronze_paths
 from lakeshop.sources.raw import RAW_CLIENTS_SCHEMA, RAW_PURCHASES_SCHEMA
 
-SILVER_TABLES = {"silver_clients": "silver_clients", "silver_purchases": "silver_achats"}
-REJECTS_TABLE = "silver_achats_rejects"
 LOG = logging.getLogger(__name__)
 GOLD_TABLES = ("client_summary", "product_analytics", "monthly_sales", "country_analytics")
 
@@ -134,28 +132,22 @@ def read_silver(spark: SparkSession, lake_dir: str) -> tuple[DataFrame, DataFram
 def build_gold(spark: SparkSession, lake_dir: str, as_of=None, written: set[str] | None = None) -> dict[str, str]:
     """Write the four gold tables from the stored silver tables, adding each to ``written``.
 
-    Silver is read once and cached for the four builders; gold tables go to their own
-    folders, so no table is written while it is being read.
+    Each builder reads only the columns it needs from the stored files.
     """
     clients, purchases = read_silver(spark, lake_dir)
-    clients, purchases = clients.cache(), purchases.cache()
-    try:
-        tables = {
-            "client_summary": gold.client_summary(clients, purchases, as_of),
-            "product_analytics": gold.product_analytics(purchases, as_of),
-            "monthly_sales": gold.monthly_sales(purchases, as_of),
-            "country_analytics": gold.country_analytics(clients, purchases, as_of),
-        }
-        paths = {}
-        for name, df in tables.items():
-            paths[name] = f"{lake_dir}/gold/{name}"
-            sinks.write_table(df, paths[name])
-            if written is not None:
-                written.add(name)
-        return paths
-    finally:
-        clients.unpersist()
-        purchases.unpersist()
+    tables = {
+        "client_summary": gold.client_summary(clients, purchases, as_of),
+        "product_analytics": gold.product_analytics(purchases, as_of),
+        "monthly_sales": gold.monthly_sales(purchases, as_of),
+        "country_analytics": gold.country_analytics(clients, purchases, as_of),
+    }
+    paths = {}
+    for name, df in tables.items():
+        paths[name] = f"{lake_dir}/gold/{name}"
+        sinks.write_table(df, paths[name])
+        if written is not None:
+            written.add(name)
+    return paths
 
 
 def read_gold(spark: SparkSession, lake_dir: str) -> dict[str, DataFrame]:
@@ -233,12 +225,9 @@ def full_refresh_report(spark, data_dir, lake_dir=None, as_of=DEFAULT_AS_OF, ski
 
 
 def _gold_tables(spark: SparkSession, data_dir: str, lake_dir: str | None, as_of) -> dict[str, DataFrame]:
-    """The stored gold tables of ``lake_dir`` when present, else gold built from raw."""
-    if lake_dir and sinks.path_exists(spark, f"{lake_dir}/gold/{GOLD_TABLES[-1]}"):
-        return read_gold(spark, lake_dir)
-    lake = Lake(spark, data_dir, as_of)
-    return {"client_summary": lake.client_summary, "product_analytics": lake.product_analytics,
-            "monthly_sales": lake.monthly_sales, "country_analytics": lake.country_analytics}
+    """The stored gold tables; those that ``lake_dir`` lacks are built and stored once."""
+    lake = Lake(spark, data_dir, as_of, lake_dir)
+    return {name: getattr(lake, name) for name in GOLD_TABLES}
 
 
 def publish_gold_tables(spark, data_dir, lake_dir=None, serving_dir=None, mode="replace", fmt="parquet",
@@ -284,6 +273,16 @@ def generate_purchases(spark, data_dir, avg_purchases_per_client=15, seed=42, as
     return rows
 
 
+def generate_clients(spark, data_dir, n_clients=None, seed=42, as_of=DEFAULT_AS_OF, output_dir=None) -> DataFrame:
+    """Synthetic clients, as many as the raw lines name unless told otherwise, also written as
+    CSV with a header."""
+    if n_clients is None:
+        n_clients = Lake(spark, data_dir).raw_clients.select("id_client").distinct().count()
+    rows = generator.generate_clients(spark, n_clients, seed, as_of)
+    sinks.export_csv(rows, (output_dir or f"{_lake_dir(spark, None)}/generated_clients").rstrip("/"))
+    return rows
+
+
 # ------------------------------------------------------------------ incremental merges
 
 

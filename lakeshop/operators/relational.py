@@ -14,24 +14,26 @@ from pyspark.sql import functions as F
 COPY_RANK = "_copy_rank"
 
 
-def with_copy_rank(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_copy_rank``: 1 for the first row of each key by ``order``, 2, 3... after.
+def with_copy_rank(df: DataFrame, key: str | Sequence[str], order: Sequence[str], from_last: bool = False) -> DataFrame:
+    """Add ``_copy_rank``: 1 for the first row of each key by ``order``, 2, 3... after, or
+    counted backwards from the last row.
 
     The window is partitioned by the key, so the shuffle spreads by key; keys are unique
     apart from re-sent copies, so no partition gets hot.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    w = Window.partitionBy(*keys).orderBy(
+        *[F.col(c).desc_nulls_first() if from_last else F.col(c).asc_nulls_last() for c in order])
     return df.withColumn(COPY_RANK, F.row_number().over(w))
 
 
-def keep_first(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the first row per key in ``order`` (``drop_duplicates(keep='first')``).
+def keep_first(df: DataFrame, key: str | Sequence[str], order: Sequence[str], last: bool = False) -> DataFrame:
+    """Keep the first row per key in ``order``, or the ``last`` one.
 
     ``row_number() == 1`` plans as a partial ``WindowGroupLimit`` before the shuffle,
     so later copies are dropped map-side.
     """
-    return with_copy_rank(df, key, order).filter(F.col(COPY_RANK) == 1).drop(COPY_RANK)
+    return with_copy_rank(df, key, order, last).filter(F.col(COPY_RANK) == 1).drop(COPY_RANK)
 
 
 def arg_max_label(label: Column, weight: Column) -> Column:

@@ -553,3 +553,67 @@ def product_pairs(purchases: DataFrame, min_common: int = 20, clients_per_bucket
         (F.col("common_buyers") / total).alias("support"),
         (F.col("common_buyers") * total / (F.col("_na") * F.col("_nb"))).alias("lift"),
     )
+
+
+# ------------------------------------------------------------------ planning ahead
+
+
+def client_lifetime_value(client_summary: DataFrame, purchases: DataFrame, as_of=None) -> DataFrame:
+    """Per client: purchases a year since first seen, and the spend to expect in the next 365
+    days at that rate. A client is known since registering or first buying, whichever came
+    first; less than a day counts as one. Buyers with neither time have no rate."""
+    totals = purchases.groupBy("id_client").agg(exact_sum(F.col("montant")).cast("double").alias("_total"))
+    since = F.least("date_inscription", "premier_achat")
+    days = F.when(since.isNotNull(), F.greatest(floor_days(since, as_of_literal(as_of)), F.lit(1)))
+
+    def per_year(amount: Column) -> Column:
+        return F.when(F.col("nb_achats") == 0, F.lit(0.0)).otherwise(amount / days * F.lit(365.0))
+
+    return client_summary.join(totals, "id_client", "left").select(
+        "id_client", "nb_achats", "montant_total",
+        per_year(F.col("nb_achats")).alias("achats_par_an"), per_year(F.col("_total")).alias("depense_attendue"))
+
+
+def correction_impact(first: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per month, sales and revenue if the latest copy of each re-sent purchase counted
+    (``latest``) instead of the first one (``first``)."""
+    def per_month(purchases: DataFrame, name: str) -> DataFrame:
+        return _dated(purchases).groupBy(month_key(F.col("date_achat")).alias(MONTH)).agg(
+            F.count(F.lit(1)).alias(f"ventes_{name}"), exact_sum(F.col("montant")).alias(f"_{name}"))
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.col(f"_{name}"), F.lit(0))
+
+    both = per_month(first, "first").join(per_month(latest, "latest"), MONTH, "full")
+    return both.select(
+        MONTH,
+        F.coalesce("ventes_first", F.lit(0)).cast("bigint").alias("ventes_first"), _money(total("first")).alias("revenu_first"),
+        F.coalesce("ventes_latest", F.lit(0)).cast("bigint").alias("ventes_latest"), _money(total("latest")).alias("revenu_latest"),
+        _money(total("latest") - total("first")).alias("ecart"))
+
+
+def next_product(purchases: DataFrame) -> DataFrame:
+    """Per product and the product bought next by the same client: how often, by how many
+    clients, which share of all that follows the product, and after how many days on average.
+
+    Neighbours are found inside each client's months, then across the months' edges, so a busy
+    client's purchases are sorted by many tasks.
+    """
+    row = F.struct(F.col("date_achat").alias("at"), F.col("id_achat").alias("id"), F.col("produit").alias("p"))
+    rows = _dated(purchases).filter(F.col("produit").isNotNull()).select(
+        "id_client", month_key(F.col("date_achat")).alias(MONTH), row.alias("this"))
+    order = [F.col("this.at"), F.col("this.id")]
+    inside = rows.withColumn("next", F.lead("this").over(Window.partitionBy("id_client", MONTH).orderBy(*order)))
+    edges = rows.groupBy("id_client", MONTH).agg(F.max("this").alias("this"), F.min("this").alias("opens"))
+    across = edges.select("id_client", "this", F.lead("opens").over(
+        Window.partitionBy("id_client").orderBy(MONTH)).alias("next"))
+    steps = inside.select("id_client", "this", "next").unionByName(across).filter(F.col("next").isNotNull())
+    per_client = steps.groupBy("id_client", F.col("this.p").alias("produit"), F.col("next.p").alias("next_produit")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.timestamp_diff("MICROSECOND", F.col("this.at"), F.col("next.at")).cast("decimal(38,0)")).alias("_micros"))
+    pairs = per_client.groupBy("produit", "next_produit").agg(
+        F.sum("_n").alias("transitions"), F.count(F.lit(1)).alias("clients"), F.sum("_micros").alias("_micros"))
+    return pairs.select(
+        "produit", "next_produit", "transitions", "clients",
+        (F.col("transitions") / F.sum("transitions").over(Window.partitionBy("produit"))).alias("share"),
+        (F.col("_micros").cast("double") / F.col("transitions") / F.lit(86_400e6)).alias("mean_days"))

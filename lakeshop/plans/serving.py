@@ -6,10 +6,11 @@ every rank is reproducible. Values are copied from the gold tables unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshop.operators.relational import check_columns, ranked_page, rank_all
+from lakeshop.plans import gold
 
 CLIENT_RESULT_COLUMNS = (
     "id_client", "nom", "email", "pays", "date_inscription", "nb_achats",
@@ -111,3 +112,33 @@ def sales_by_country(countries: DataFrame, sort_by: str = "revenu_total", sort_o
     """Every country's figures, sorted, without the bookkeeping column."""
     ranked = rank_all(countries, sort_by, sort_order, ["pays"])
     return ranked.select("rank", *COUNTRY_RESULT_COLUMNS)
+
+
+def dashboard_snapshot(clients: DataFrame, products: DataFrame, months: DataFrame, countries: DataFrame,
+                       longest: int = 10) -> DataFrame:
+    """One row per entry of the dashboard's panels: headline figures, every month, the best
+    products, every country and the best clients. ``rank`` counts from 1 inside a panel."""
+    kpis = gold.global_kpis(clients, countries, products)
+    names = ("total_clients", "total_achats", "chiffre_affaires", "panier_moyen")
+    figures = F.array(*[F.struct(F.lit(n).alias("label"), F.col(n).cast("double").alias("value")) for n in names])
+    panels = kpis.select(F.posexplode(figures).alias("i", "kpi")).select(
+        F.lit("kpi").alias("panel"), (F.col("i") + 1).alias("rank"), "kpi.label", "kpi.value",
+        F.lit(None).cast("bigint").alias("ventes"))
+
+    def panel(name: str, table: DataFrame, order: list, label: str, value: str, sales: str) -> DataFrame:
+        rank = F.row_number().over(Window.orderBy(*order))
+        return table.select(F.lit(name).alias("panel"), rank.alias("rank"), F.col(label).alias("label"),
+                            F.col(value).alias("value"), F.col(sales).cast("bigint").alias("ventes"))
+
+    # Months and countries are few; products and clients are cut to the best before they are numbered.
+    by_revenue, by_spend = F.col("revenu_total").desc(), F.col("montant_total").desc()
+    best_products = products.orderBy(by_revenue, "produit").limit(longest)
+    best_clients = clients.orderBy(by_spend, "id_client").limit(longest)
+    for rows in (
+        panel("month", months, [F.col("annee_mois")], "annee_mois", "revenu_total", "nb_ventes"),
+        panel("product", best_products, [by_revenue, F.col("produit")], "produit", "revenu_total", "nb_ventes"),
+        panel("country", countries, [by_revenue, F.col("pays")], "pays", "revenu_total", "nb_achats"),
+        panel("client", best_clients, [by_spend, F.col("id_client")], "nom", "montant_total", "nb_achats"),
+    ):
+        panels = panels.unionByName(rows)
+    return panels

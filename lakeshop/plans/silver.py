@@ -85,22 +85,24 @@ def valid_amount(montant: Column) -> Column:
     return montant.isNotNull() & (montant > 0)
 
 
-def first_purchase_copies(raw_purchases: DataFrame, as_of=None, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Steps (1) to (4): first copy per purchase id, parsed, with a valid amount."""
-    firsts = keep_first(raw_purchases, "id_achat", POSITION)
-    parsed = clean_purchase_columns(firsts, as_of, keep)
+def first_purchase_copies(raw_purchases: DataFrame, as_of=None, keep: tuple[str, ...] = (),
+                          latest_copy: bool = False) -> DataFrame:
+    """Steps (1) to (4): one copy per purchase id (the first, or the latest if asked for),
+    parsed, with a valid amount."""
+    copies = keep_first(raw_purchases, "id_achat", POSITION, latest_copy)
+    parsed = clean_purchase_columns(copies, as_of, keep)
     return parsed.filter(valid_amount(F.col("montant")))
 
 
-def silver_purchases(raw_purchases: DataFrame, clients: DataFrame, as_of=None) -> DataFrame:
+def silver_purchases(raw_purchases: DataFrame, clients: DataFrame, as_of=None, latest_copy: bool = False) -> DataFrame:
     """Clean purchases whose client is a known silver client.
 
     The client check is a left-semi join on ``id_client``: SQL equality, so a null client
     never matches. Clients grow with the data, so the join strategy is left to AQE, which
     broadcasts the client keys only when their measured size is under the threshold and
-    otherwise splits the hot client's partition.
+    otherwise splits the hot client's partition, if ``clients`` is read from a stored table.
     """
-    valid = first_purchase_copies(raw_purchases, as_of)
+    valid = first_purchase_copies(raw_purchases, as_of, latest_copy=latest_copy)
     known = clients.select("id_client")
     return valid.join(known, "id_client", "left_semi").select(*SILVER_PURCHASE_COLUMNS)
 

@@ -1,4 +1,4 @@
-"""Seeded synthetic purchases for a set of client ids.
+"""Seeded synthetic clients, and purchases for a set of client ids.
 
 Every value comes from a hash of (seed, client, purchase index, field), so the same
 parameters give the same rows on any cluster layout, and the work is spread over the
@@ -7,7 +7,7 @@ client ids like any other Spark job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshop.functions.dates import as_of_literal
@@ -15,6 +15,11 @@ from lakeshop.functions.dates import as_of_literal
 # The ten products a generated purchase can name.
 PRODUCTS = ("Laptop", "Phone", "Tablet", "Headphones", "Monitor", "Keyboard", "Mouse", "Webcam", "Speaker", "Charger")
 
+# The countries a generated client can live in.
+COUNTRIES = ("France", "Germany", "Spain", "Italy", "Belgium", "Netherland", "Switzerland", "UK", "Canada")
+# Syllables that invented names are put together from.
+SYLLABLES = ("ba", "co", "da", "el", "fi", "go", "ha", "is", "jo", "ka", "lu", "mi", "no", "ol", "pe", "ra", "so", "ti")
+
 _SECONDS_PER_YEAR = 365 * 24 * 3600
 
 
@@ -50,3 +55,24 @@ def generate_purchases(client_ids: DataFrame, avg_purchases_per_client: int = 15
         (cents.cast("double") / F.lit(100.0)).alias("montant"),
         product.alias("produit"),
     )
+
+
+def generate_clients(spark: SparkSession, n_clients: int, seed: int = 42, as_of=None) -> DataFrame:
+    """Clients 1 to ``n_clients`` with an invented name, an e-mail address of their own, a
+    registration date in the three years before ``as_of`` and one of ``COUNTRIES``."""
+    def pick(values: tuple[str, ...], field: str) -> Column:
+        at = _draw(seed, field, F.col("id_client")) % F.lit(len(values)) + 1
+        return F.element_at(F.array(*map(F.lit, values)), at.cast("int"))
+
+    def name(field: str) -> Column:
+        return F.initcap(F.concat(*[pick(SYLLABLES, f"{field}{i}") for i in range(3)]))
+
+    end = as_of_literal(as_of).cast("date")
+    start = F.add_months(end, -36)
+    day = (_draw(seed, "registered", F.col("id_client")) % (F.date_diff(end, start) + 1)).cast("int")
+    people = spark.range(1, int(n_clients) + 1).withColumnRenamed("id", "id_client").withColumns(
+        {"first": name("first"), "last": name("last")})
+    return people.select(
+        "id_client", F.concat_ws(" ", "first", "last").alias("nom"),
+        F.lower(F.concat("first", F.lit("."), "last", F.col("id_client").cast("string"), F.lit("@example.com"))).alias("email"),
+        F.date_add(start, day).alias("date_inscription"), pick(COUNTRIES, "country").alias("pays"))

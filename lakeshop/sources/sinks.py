@@ -38,8 +38,8 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "o
     fully computed.
 
     The rows are first written in full to a staging folder next to the target. To
-    replace, the old folder is then removed and the staging folder renamed in its place
-    (a metadata operation); to append, the staged files are added to the target.
+    replace, the old folder is then renamed to ``<path>.replaced-<id>``, for its owner to
+    delete or restore, and the staging folder takes its place (metadata operations); to append, the staged files are added to the target.
     """
     spark = df.sparkSession
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
@@ -49,7 +49,9 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "o
         fs, target = _fs_path(spark, path)
         _, source = _fs_path(spark, staging)
         if fs.exists(target):
-            fs.delete(target, True)
+            _, aside = _fs_path(spark, f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}")
+            if not fs.rename(target, aside):
+                raise OSError(f"could not move {path} aside")
         parent = target.getParent()
         if parent is not None and not fs.exists(parent):
             fs.mkdirs(parent)
