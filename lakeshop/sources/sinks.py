@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,10 +32,9 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
-                  observe: Observation | None = None) -> None:
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> int:
     """Write ``df`` to ``path``, replacing (or appending to) it only once ``df`` has been
-    fully computed.
+    fully computed; returns the rows loaded, counted from the written files.
 
     The rows are first written in full to a staging folder next to the target. To
     replace, the old folder is then renamed to ``<path>.replaced-<id>``, for its owner to
@@ -43,8 +42,7 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "o
     """
     spark = df.sparkSession
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    staged = df if observe is None else df.observe(observe, F.count(F.lit(1)).alias("rows"))
-    staged.write.mode("overwrite").format(fmt).save(staging)
+    df.write.mode("overwrite").format(fmt).save(staging)
     if mode == "overwrite":
         fs, target = _fs_path(spark, path)
         _, source = _fs_path(spark, staging)
@@ -57,16 +55,17 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "o
             fs.mkdirs(parent)
         if not fs.rename(source, target):
             raise OSError(f"could not move {staging} to {path}")
-    else:
-        spark.read.format(fmt).load(staging).write.mode(mode).format(fmt).save(path)
-        _remove_own_folder(spark, staging)
+        return spark.read.format(fmt).schema(df.schema).load(path).count()
+    staged = spark.read.format(fmt).schema(df.schema).load(staging)
+    rows = staged.count()
+    staged.write.mode(mode).format(fmt).save(path)
+    _remove_own_folder(spark, staging)
+    return rows
 
 
 def write_table(df: DataFrame, path: str) -> int:
     """Replace the Parquet table at ``path`` with ``df``; returns the rows written."""
-    obs = Observation()
-    replace_table(df, path, observe=obs)
-    return int(obs.get["rows"])
+    return replace_table(df, path)
 
 
 def _nan_to_null(df: DataFrame) -> DataFrame:
@@ -93,10 +92,7 @@ def publish_table(df: DataFrame, key: str, path: str, mode: str = "replace", fmt
         ).first()
         if bad["null_keys"] or bad["repeated_keys"]:
             return 0, f"key check failed on {key}: {bad['repeated_keys']} repeated, {bad['null_keys']} null"
-        obs = Observation()
-        replace_table(_nan_to_null(df), path, fmt=fmt, mode="overwrite" if mode == "replace" else "append",
-                      observe=obs)
-        return int(obs.get["rows"]), None
+        return replace_table(_nan_to_null(df), path, fmt, "overwrite" if mode == "replace" else "append"), None
     except Exception as exc:
         return 0, f"{type(exc).__name__}: {exc}"
 
@@ -104,7 +100,7 @@ def publish_table(df: DataFrame, key: str, path: str, mode: str = "replace", fmt
 def export_json_documents(df: DataFrame, path: str) -> tuple[int, int]:
     """Write one JSON object per row, nulls and NaN written as explicit ``null``.
 
-    Returns ``(documents, null fields)``, both counted while writing.
+    Returns ``(documents, null fields)``, counted on ``df``, which should be a stored table.
     """
     clean = _nan_to_null(df)
     nulls = sum((F.col(c).isNull().cast("long") for c in clean.columns), F.lit(0).cast("long"))
@@ -112,10 +108,8 @@ def export_json_documents(df: DataFrame, path: str) -> tuple[int, int]:
         F.to_json(F.struct(*clean.columns), {"ignoreNullFields": "false"}).alias("value"),
         nulls.alias("_nulls"),
     )
-    obs = Observation()
-    observed = docs.observe(obs, F.count(F.lit(1)).alias("docs"), F.coalesce(F.sum("_nulls"), F.lit(0)).alias("nulls"))
-    observed.select("value").write.mode("overwrite").text(path)
-    got = obs.get
+    docs.select("value").write.mode("overwrite").text(path)
+    got = docs.agg(F.count(F.lit(1)).alias("docs"), F.coalesce(F.sum("_nulls"), F.lit(0)).alias("nulls")).first()
     return int(got["docs"]), int(got["nulls"])
 
 
@@ -128,9 +122,8 @@ CSV_OPTIONS = {
 
 def export_csv(df: DataFrame, path: str) -> int:
     """Write UTF-8 CSV with a header, doubled quotes and empty cells for null."""
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return int(obs.get["rows"])
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return read_csv(df.sparkSession, path, df.schema).count()
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
