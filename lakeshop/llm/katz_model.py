@@ -21,8 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshop.llm.columns import lower_ascii, split_words
-from lakeshop.session import new_lake_dir
+from lakeshop.llm.columns import lower_ascii, split_words, stored
 
 GT_COUNTS = 5
 START, END = "\n<", "\n>"  # no word holds a line break
@@ -65,26 +64,23 @@ def _given_up(counts: DataFrame, count: str) -> Column:
 
 def train(docs: DataFrame) -> KatzModel:
     """Fit the model on doc_id and text of all ``docs`` and store its tables."""
-    spark, folder = docs.sparkSession, new_lake_dir(docs.sparkSession, "katz")
-
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    pairs = stored(token_pairs(docs).groupBy("context", "word").agg(F.count(F.lit(1)).alias("pair_count")), "pair_counts")
-    words = stored(pairs.groupBy("word").agg(F.sum("pair_count").alias("count")), "word_counts")
+    spark = docs.sparkSession
+    pairs = stored(token_pairs(docs).groupBy("context", "word").agg(F.count(F.lit(1)).alias("pair_count")), "katz-pair-counts")
+    words = stored(pairs.groupBy("word").agg(F.sum("pair_count").alias("count")), "katz-word-counts")
     total = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     tokens = max(total.tokens, 1)
-    words = stored(words.withColumn("p", (F.col("count") - _given_up(words, "count")) / tokens), "words")
+    words = stored(words.withColumn("p", (F.col("count") - _given_up(words, "count")) / tokens), "katz-words")
     unknown = 1 - (words.agg(F.sum("p")).first()[0] or 0.0)
     loss = _given_up(pairs, "pair_count")
-    sums = pairs.join(words, "word").groupBy("context").agg(
+    # The pairs meet their words once; context sums and pair probabilities both come from that.
+    with_words = stored(pairs.join(words, "word"), "katz-pair-words")
+    sums = with_words.groupBy("context").agg(
         F.sum("pair_count").alias("context_count"), F.sum(loss).alias("left"), F.sum("p").alias("seen_p"))
     contexts = stored(sums.select("context", "context_count", F.log10(
-        F.col("left") / F.col("context_count") / F.greatest(1 - F.col("seen_p"), F.lit(unknown))).alias("log_weight")), "contexts")
-    seen = stored(pairs.join(contexts, "context").join(words, "word").select(
+        F.col("left") / F.col("context_count") / F.greatest(1 - F.col("seen_p"), F.lit(unknown))).alias("log_weight")), "katz-contexts")
+    seen = stored(with_words.join(contexts, "context").select(
         "context", "word", F.log10((F.col("pair_count") - loss) / F.col("context_count")).alias("pair_log_p"),
-        F.col("count").alias("pair_word_count")), "pairs")
+        F.col("count").alias("pair_word_count")), "katz-pairs")
     return KatzModel(seen, words.select("word", "count", F.log10("p").alias("log_p")), contexts.select("context", "log_weight"),
                      total.tokens, total.words, float(spark.range(1).select(F.log10(F.lit(unknown))).first()[0]))
 
