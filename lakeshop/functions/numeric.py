@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # and leaves 32 integer digits of headroom for sums.
 EXACT = "decimal(38,6)"
 
+# A trillion amounts below this one still fit a decimal sum with twelve places.
+LARGE = 1e14
+
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -24,6 +27,18 @@ def exact_sum(c: Column) -> Column:
     return F.sum(c.cast(EXACT))
 
 
+def money_sum(c: Column) -> Column:
+    """Aggregate: sum of a double column as a double, for any finite values.
+
+    Values below ``LARGE`` are added as decimals with twelve places, whatever their order.
+    Larger ones don't fit beside those digits and are added as doubles. Null if all are null.
+    """
+    large = F.abs(c) >= F.lit(LARGE)
+    small_part = F.sum(F.when(~large, c).cast("decimal(38,12)")).cast("double")
+    large_part = F.sum(F.when(large, c))
+    return F.when(F.count(c) > 0, F.coalesce(small_part, F.lit(0.0)) + F.coalesce(large_part, F.lit(0.0)))
+
+
 def as_double(c: Column) -> Column:
     return c.cast("double")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshop.functions.dates import DEFAULT_AS_OF
-from lakeshop.jobs.tables import REJECTS_TABLE, SILVER_TABLES, Lake
+from lakeshop.jobs.tables import REJECTS_TABLE, SILVER_TABLES, Lake, without_withdrawn
 from lakeshop.plans import gold, quality, silver
 from lakeshop.session import new_lake_dir, shared_dir
 from lakeshop.sources import generator, sinks
@@ -116,7 +116,7 @@ def silver_report(spark: SparkSession, raw_clients: DataFrame, raw_purchases: Da
 def silver_refresh(spark, data_dir, lake_dir=None, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rebuild the silver tables from the landed lines and report what cleaning removed."""
     lake_dir = _lake_dir(spark, lake_dir)
-    lake = Lake(spark, data_dir, as_of)
+    lake = Lake(spark, data_dir, as_of, lake_dir)
     build_silver(spark, lake.raw_clients, lake.raw_purchases, lake_dir, as_of)
     return silver_report(spark, lake.raw_clients, lake.raw_purchases, lake_dir)
 
@@ -159,7 +159,7 @@ def gold_refresh(spark, data_dir, lake_dir=None, as_of=DEFAULT_AS_OF) -> DataFra
     when the lake has none) and report their row counts."""
     lake_dir = _lake_dir(spark, lake_dir)
     if not sinks.path_exists(spark, f"{lake_dir}/{SILVER_TABLES['silver_purchases']}"):
-        lake = Lake(spark, data_dir, as_of)
+        lake = Lake(spark, data_dir, as_of, lake_dir)
         build_silver(spark, lake.raw_clients, lake.raw_purchases, lake_dir, as_of)
     build_gold(spark, lake_dir, as_of)
     frames = [
@@ -189,6 +189,7 @@ def full_refresh_report(spark, data_dir, lake_dir=None, as_of=DEFAULT_AS_OF, ski
     try:
         land(spark, data_dir, lake_dir, skip_validation)
         bronze_clients, bronze_purchases = read_bronze(spark, lake_dir)
+        bronze_purchases = without_withdrawn(bronze_purchases, lake_dir)
         stage = "silver"
         build_silver(spark, bronze_clients, bronze_purchases, lake_dir, as_of)
         written |= {"silver_clients", "silver_purchases"}

@@ -13,13 +13,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshop.plans import gold, serving, silver
+from lakeshop.plans import analytics, gold, serving, silver
 from lakeshop.session import new_lake_dir
 from lakeshop.sources import sinks
 from lakeshop.sources.raw import read_landed_files, read_raw_clients, read_raw_purchases
 
 SILVER_TABLES = {"silver_clients": "silver_clients", "silver_purchases": "silver_achats"}
 REJECTS_TABLE = "silver_achats_rejects"
+HISTORY_TABLE = "client_history"
+WITHDRAWN_TABLE = "withdrawn_files"
+
+
+def without_withdrawn(raw_purchases: DataFrame, lake_dir: str | None) -> DataFrame:
+    """Purchase lines but for those of files withdrawn from the lake."""
+    spark, path = raw_purchases.sparkSession, f"{lake_dir}/{WITHDRAWN_TABLE}"
+    if lake_dir is None or not sinks.path_exists(spark, path):
+        return raw_purchases
+    return raw_purchases.join(spark.read.parquet(path), "source_file", "left_anti").select(*raw_purchases.columns)
 
 
 @dataclass
@@ -63,7 +73,7 @@ class Lake:
 
     @property
     def raw_purchases(self) -> DataFrame:
-        return read_raw_purchases(self.spark, self.data_dir)
+        return without_withdrawn(read_raw_purchases(self.spark, self.data_dir), self.lake_dir)
 
     @property
     def landed_files(self) -> DataFrame:
@@ -102,6 +112,12 @@ def silver_clients(spark, data_dir, as_of=None, lake_dir=None) -> DataFrame:
     return lake.replace(SILVER_TABLES["silver_clients"], silver.silver_clients(lake.raw_clients, as_of))
 
 
+def client_history(spark, data_dir, lake_dir=None) -> DataFrame:
+    """Replace the stored table of every version of each client's details."""
+    lake = Lake(spark, data_dir, lake_dir=lake_dir)
+    return lake.replace(HISTORY_TABLE, silver.client_history(lake.raw_clients))
+
+
 def silver_purchases(spark, data_dir, as_of=None, lake_dir=None) -> DataFrame:
     """Clean the purchase lines and replace the stored purchase table."""
     lake = Lake(spark, data_dir, as_of, lake_dir)
@@ -144,6 +160,31 @@ def country_analytics(spark, data_dir, as_of=None, lake_dir=None) -> DataFrame:
     return lake.replace("gold/country_analytics", gold.country_analytics(lake.clients, lake.purchases, as_of))
 
 
+def withdraw_purchase_file(spark, data_dir, file_name=None, as_of=None, lake_dir=None) -> DataFrame:
+    """Take one purchase file (by default the first that landed) out of the stored tables and
+    return what that changes per month.
+
+    The file is recorded in the lake, and later refreshes leave it out. Later copies of its
+    purchases then count.
+    """
+    lake = Lake(spark, data_dir, as_of, lake_dir)
+    before = analytics.monthly_totals(lake.purchases)
+    before = lake.replace("monthly_totals_before_withdrawal", before)
+    if file_name is None:
+        named = lake.raw_purchases.filter(F.col("source_file").isNotNull())
+        first = named.orderBy(F.col("landed_at").asc_nulls_last(), "source_file").select("source_file").first()
+        file_name = first.source_file if first else None
+    if file_name is not None:
+        spark.createDataFrame([(file_name,)], "source_file string").coalesce(1).write.mode("append").parquet(
+            f"{lake.lake_dir}/{WITHDRAWN_TABLE}")
+    lake.replace(SILVER_TABLES["silver_purchases"], silver.silver_purchases(lake.raw_purchases, lake.clients, as_of))
+    lake.replace("gold/client_summary", gold.client_summary(lake.clients, lake.purchases, as_of))
+    lake.replace("gold/product_analytics", gold.product_analytics(lake.purchases, as_of))
+    lake.replace("gold/monthly_sales", gold.monthly_sales(lake.purchases, as_of))
+    lake.replace("gold/country_analytics", gold.country_analytics(lake.clients, lake.purchases, as_of))
+    return analytics.withdrawal_impact(before, analytics.monthly_totals(lake.purchases))
+
+
 def global_kpis(spark, data_dir, as_of=None, lake_dir=None) -> DataFrame:
     lake = Lake(spark, data_dir, as_of, lake_dir)
     return gold.global_kpis(lake.client_summary, lake.country_analytics, lake.product_analytics)

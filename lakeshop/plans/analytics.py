@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshop.functions.dates import as_of_literal, month_key, months_between_keys
-from lakeshop.functions.numeric import EXACT, exact_mean, exact_sum, floor_days, hours_between, pct, round2
+from lakeshop.functions.numeric import EXACT, exact_mean, exact_sum, floor_days, hours_between, money_sum, pct, round2
 from lakeshop.operators.ranking import rank_by_value, row_positions, value_prefix
 from lakeshop.session import shared_dir
 
@@ -592,6 +592,19 @@ def correction_impact(first: DataFrame, latest: DataFrame) -> DataFrame:
         _money(total("latest") - total("first")).alias("ecart"))
 
 
+def monthly_totals(purchases: DataFrame) -> DataFrame:
+    """Purchases and revenue per month; purchases without a time are left out."""
+    return _dated(purchases).groupBy(month_key(F.col("date_achat")).alias(MONTH)).agg(
+        F.count(F.lit(1)).alias("ventes"), round2(money_sum(F.col("montant"))).alias("revenu"))
+
+
+def withdrawal_impact(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Monthly totals with a file's purchases (``before``) beside those without (``after``)."""
+    both = before.select(MONTH, F.col("ventes").alias("ventes_avant"), F.col("revenu").alias("revenu_avant")).join(
+        after.select(MONTH, F.col("ventes").alias("ventes_apres"), F.col("revenu").alias("revenu_apres")), MONTH, "full")
+    return both.na.fill(0).select(MONTH, "ventes_avant", "revenu_avant", "ventes_apres", "revenu_apres")
+
+
 def next_product(purchases: DataFrame) -> DataFrame:
     """Per product and the product bought next by the same client: how often, by how many
     clients, which share of all that follows the product, and after how many days on average.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshop.functions.dates import as_of_literal, month_key
-from lakeshop.functions.numeric import exact_mean, exact_sum, floor_days, nonzero, pct, round2
+from lakeshop.functions.numeric import exact_mean, floor_days, money_sum, nonzero, pct, round2
 from lakeshop.operators.relational import arg_max_label
 
 CLIENT_SUMMARY_COLUMNS = (
@@ -45,7 +45,7 @@ def purchases_per_client(purchases: DataFrame) -> DataFrame:
     """
     return purchases.groupBy("id_client").agg(
         F.count(F.lit(1)).alias("nb_achats"),
-        exact_sum(F.col("montant")).alias("_total"),
+        money_sum(F.col("montant")).alias("_total"),
         F.min("montant").alias("montant_min"),
         F.max("montant").alias("montant_max"),
         F.min("date_achat").alias("premier_achat"),
@@ -80,7 +80,7 @@ def product_analytics(purchases: DataFrame, as_of=None) -> DataFrame:
         .groupBy("produit")
         .agg(
             F.count(F.lit(1)).alias("nb_ventes"),
-            exact_sum(F.col("montant")).alias("_total"),
+            money_sum(F.col("montant")).alias("_total"),
             F.min("montant").alias("prix_min"),
             F.max("montant").alias("prix_max"),
             F.count_distinct("id_client").alias("nb_clients_uniques"),
@@ -89,7 +89,7 @@ def product_analytics(purchases: DataFrame, as_of=None) -> DataFrame:
         )
     )
     # Scalar subquery over the (catalogue-sized) per-product table: no join, no window.
-    grand_total = per_product.select(F.sum("_total")).scalar()
+    grand_total = per_product.select(money_sum(F.col("_total"))).scalar()
     return per_product.select(
         "produit",
         F.col("nb_ventes").cast("bigint").alias("nb_ventes"),
@@ -108,7 +108,7 @@ def month_product_revenue(purchases: DataFrame) -> DataFrame:
     return (
         purchases.filter(F.col("date_achat").isNotNull() & F.col("produit").isNotNull())
         .groupBy(month_key(F.col("date_achat")).alias("annee_mois"), "produit")
-        .agg(exact_sum(F.col("montant")).alias("_revenue"))
+        .agg(money_sum(F.col("montant")).alias("_revenue"))
     )
 
 
@@ -133,7 +133,7 @@ def monthly_sales(purchases: DataFrame, as_of=None) -> DataFrame:
     dated = purchases.filter(F.col("date_achat").isNotNull())
     per_month = dated.groupBy(month_key(F.col("date_achat")).alias("annee_mois")).agg(
         F.count(F.lit(1)).alias("nb_ventes"),
-        exact_sum(F.col("montant")).alias("_total"),
+        money_sum(F.col("montant")).alias("_total"),
         F.count_distinct("id_client").alias("nb_clients_uniques"),
     )
     top = top_product_per_month(purchases).select("annee_mois", "top_produit")
@@ -155,7 +155,7 @@ def country_analytics(clients: DataFrame, purchases: DataFrame, as_of=None) -> D
     and only then grouped by country, so the fact table is shuffled once, by client.
     """
     per_client = purchases.groupBy("id_client").agg(
-        F.count(F.lit(1)).alias("_n"), exact_sum(F.col("montant")).alias("_total")
+        F.count(F.lit(1)).alias("_n"), money_sum(F.col("montant")).alias("_total")
     )
     located = clients.filter(F.col("pays").isNotNull()).select("id_client", "pays")
     per_country = (
@@ -163,7 +163,7 @@ def country_analytics(clients: DataFrame, purchases: DataFrame, as_of=None) -> D
         .groupBy("pays")
         .agg(
             F.coalesce(F.sum("_n"), F.lit(0)).alias("nb_achats"),
-            F.sum("_total").alias("_total"),
+            money_sum(F.col("_total")).alias("_total"),
             F.count("_n").alias("nb_clients_actifs"),
             F.count(F.lit(1)).alias("nb_clients_total"),
         )
@@ -191,7 +191,7 @@ def global_kpis(client_summary_df: DataFrame, country_df: DataFrame, product_df:
     totals = client_summary_df.agg(
         F.count(F.lit(1)).alias("total_clients"),
         F.coalesce(F.sum("nb_achats"), F.lit(0)).cast("bigint").alias("total_achats"),
-        F.coalesce(exact_sum(F.col("montant_total")), F.lit(0)).cast("double").alias("_revenue"),
+        F.coalesce(money_sum(F.col("montant_total")), F.lit(0)).cast("double").alias("_revenue"),
     )
     top_country = country_df.filter(F.col("pays").isNotNull()).agg(
         arg_max_label(F.col("pays"), F.col("revenu_total")).alias("top_pays")

@@ -15,7 +15,7 @@ failed: ``duplicate``, ``amount`` or ``orphan``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshop.functions.dates import as_of_literal, weekday_name
@@ -35,8 +35,11 @@ SILVER_PURCHASE_COLUMNS = (
 DUPLICATE, AMOUNT, ORPHAN = "duplicate", "amount", "orphan"
 
 
-def clean_client_columns(raw: DataFrame, as_of=None) -> DataFrame:
-    """Normalise one raw client line into the silver client columns (no dedup)."""
+def clean_client_columns(raw: DataFrame, as_of=None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Normalise one raw client line into the silver client columns (no dedup).
+
+    ``keep`` names raw columns to carry along, such as the landing position.
+    """
     email = clean_email(F.col("email"))
     return raw.select(
         F.col("id_client").cast("bigint").alias("id_client"),
@@ -46,6 +49,7 @@ def clean_client_columns(raw: DataFrame, as_of=None) -> DataFrame:
         clean_name(F.col("pays")).alias("pays"),
         email_is_valid(email).alias("is_email_valid"),
         as_of_literal(as_of).alias("processed_at"),
+        *[F.col(c) for c in keep],
     )
 
 
@@ -54,6 +58,22 @@ def silver_clients(raw_clients: DataFrame, as_of=None) -> DataFrame:
     return clean_client_columns(keep_first(raw_clients, "id_client", POSITION), as_of)
 
 
+def client_history(raw_clients: DataFrame) -> DataFrame:
+    """Every version of each client's cleaned details, with the time it was valid.
+
+    A line starts a version if its details differ from those of the client's line before it,
+    so copies that cleaning makes equal add none. The first version is the silver client.
+    """
+    details = ("nom", "email", "date_inscription", "pays")
+    in_order = Window.partitionBy("id_client").orderBy(*[F.col(c).asc_nulls_last() for c in POSITION])
+    lines = clean_client_columns(raw_clients, keep=POSITION).withColumn("_details", F.struct(*details))
+    before = F.lag("_details").over(in_order)
+    versions = lines.withColumn("_before", before).filter(~F.col("_before").eqNullSafe(F.col("_details")))
+    return versions.select(
+        "id_client", F.row_number().over(in_order).cast("int").alias("version"), *details,
+        F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(in_order).alias("valid_to"))
+
+
 def clean_purchase_columns(raw: DataFrame, as_of=None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse one raw purchase line into the silver purchase columns (no filtering).
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from lakeshop.functions.numeric import money_sum
 from lakeshop.jobs import pipeline, reports, tables
+from lakeshop.plans import gold, silver
+from lakeshop.sources.raw import RAW_CLIENTS_SCHEMA, RAW_PURCHASES_SCHEMA
 from tests import edge_data as E
 
 
@@ -57,3 +61,43 @@ def test_generated_clients(spark, tmp_path):
     assert "2022-01-01" <= str(min(r.date_inscription for r in clients)) <= str(max(r.date_inscription for r in clients)) <= "2025-01-01"
     written = spark.read.option("header", True).csv(f"{tmp_path}/a")
     assert written.filter(F.col("nom").isNotNull()).count() == 500
+
+
+def test_client_history_keeps_each_change(spark, tmp_path):
+    # Made-up client lines: a copy that differs in case, a move, and a return to the first country.
+    lines = [(1, "ann lee", "a@x.org", "2024-01-01", "France"), (1, " ANN LEE", "A@x.org", "2024-01-01", "france"),
+             (1, "Ann Lee", "a@x.org", "2024-01-01", None), (1, "Ann Lee", "a@x.org", "2024-01-01", "France"),
+             (2, None, None, None, None), (2, "NA", "", "bad", "null")]
+    rows = [(*r, f"f{i}", 2, E.LANDED + dt.timedelta(days=i)) for i, r in enumerate(lines)]
+    spark.createDataFrame(rows + rows[:1], RAW_CLIENTS_SCHEMA).write.parquet(f"{tmp_path}/data/raw_clients.parquet")
+    found = tables.client_history(spark, f"{tmp_path}/data", f"{tmp_path}/lake").orderBy("id_client", "version").collect()
+    day = lambda n: E.LANDED + dt.timedelta(days=n)
+    assert [(r.id_client, r.version, r.nom, r.pays, r.valid_from, r.valid_to) for r in found] == [
+        (1, 1, "Ann Lee", "France", day(0), day(2)), (1, 2, "Ann Lee", None, day(2), day(3)),
+        (1, 3, "Ann Lee", "France", day(3), None), (2, 1, None, None, day(4), None)]
+    assert spark.read.parquet(f"{tmp_path}/lake/client_history").count() == 4
+
+
+def test_withdrawn_file_stays_out(spark, tmp_path):
+    # Made-up purchases: the second file repeats purchase 1, whose first copy had a bad amount.
+    lines = [(1, 1, "2024-01-05", "-5", "Mouse", "a"), (2, 1, "2024-01-06", "10", "Mouse", "a"),
+             (1, 1, "2024-02-05", "7.5", "Mouse", "b"), (3, 1, "2024-03-01", "1", "Mouse", "b")]
+    data, lake = f"{tmp_path}/data", f"{tmp_path}/lake"
+    E.raw_clients(spark).write.parquet(f"{data}/raw_clients.parquet")
+    spark.createDataFrame([(*r[:5], r[5], i, E.LANDED + dt.timedelta(days=r[5] == "b")) for i, r in enumerate(lines)],
+                          RAW_PURCHASES_SCHEMA).write.parquet(f"{data}/raw_achats.parquet")
+    impact = tables.withdraw_purchase_file(spark, data, as_of=E.AS_OF, lake_dir=lake).orderBy("annee_mois").collect()
+    assert list(map(tuple, impact)) == [("2024-01", 1, 10.0, 0, 0.0), ("2024-02", 0, 0.0, 1, 7.5), ("2024-03", 1, 1.0, 1, 1.0)]
+    pipeline.silver_refresh(spark, data, lake, E.AS_OF)
+    assert sorted(r.id_achat for r in spark.read.parquet(f"{lake}/silver_achats").collect()) == [1, 3]
+    assert [r.annee_mois for r in spark.read.parquet(f"{lake}/gold/monthly_sales").orderBy("annee_mois").collect()] == ["2024-02", "2024-03"]
+
+
+def test_extreme_amounts_reach_gold(spark):
+    amounts = spark.createDataFrame([("big", 1e40), ("big", 2.5), ("tiny", 4e-7), ("tiny", 4e-7), ("none", None)], "k string, v double")
+    sums = {r.k: r.s for r in amounts.groupBy("k").agg(money_sum(F.col("v")).alias("s")).collect()}
+    assert sums == {"big": 1e40, "tiny": 8e-7, "none": None}
+    clients = silver.silver_clients(E.raw_clients(spark), E.AS_OF)
+    purchases = silver.silver_purchases(E.raw_purchases(spark), clients, E.AS_OF).withColumn("montant", F.lit(1e40))
+    assert gold.client_summary(clients, purchases, E.AS_OF).filter("id_client = 1").first().montant_total >= 1e40
+    assert gold.country_analytics(clients, purchases, E.AS_OF).agg(F.max("revenu_total")).first()[0] >= 1e40
