@@ -29,6 +29,13 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` stored with a number for every row, and the name of that column. Stored, because
+    numbers given anew on each reading could differ."""
+    name = free_name(docs, "row_id")
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, however often it is used."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

@@ -23,10 +23,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshop.llm.columns import free_name
+from lakeshop.llm.columns import numbered
 from lakeshop.operators.graph import connected_components
 from lakeshop.session import shared_dir
 
@@ -50,15 +50,19 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes)).view(">u8")[0])
 
 
-def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3) -> DataFrame:
-    """doc_id and fingerprint (bigint, the 64 bits as a signed number), one row per document."""
+def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3,
+                 row_id: str | None = None) -> DataFrame:
+    """doc_id and fingerprint (bigint, the 64 bits as a signed number), one row per document;
+    also row_id if that column is named."""
+    ids = {"doc_id": doc_id} | ({"row_id": row_id} if row_id else {})
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            prints = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(len(ids))], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(prints.view(np.int64))], [*ids, "fingerprint"])
 
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        apply, "doc_id long, fingerprint long")
+    return docs.select(*[F.col(c).cast("long").alias(k) for k, c in ids.items()], F.col(text).alias("text")).mapInArrow(
+        apply, ", ".join(f"{k} long" for k in [*ids, "fingerprint"]))
 
 
 def _roots(parent: np.ndarray, i: np.ndarray) -> np.ndarray:
@@ -174,25 +178,32 @@ def fingerprint_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     return dealt.mapInPandas(walk, "u long, v long")
 
 
+def _components(prints: DataFrame, first: Column, distance: int) -> DataFrame:
+    """component, fingerprint and the smallest ``first`` of every distinct fingerprint."""
+    nodes = prints.groupBy("fingerprint").agg(F.min(first).alias("first")).checkpoint()
+    edges = fingerprint_links(nodes.select("fingerprint"), distance).distinct().checkpoint()
+    linked = edges.select(F.col("u").alias("id")).union(edges.select("v"))
+    groups = connected_components(linked, edges).withColumnRenamed("id", "fingerprint")
+    return nodes.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint")).checkpoint()
+
+
 def near_duplicates(docs: DataFrame, distance: int = 3, shingle_words: int = 3, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """doc_id, fingerprint and component_id (smallest doc_id of the group) of every document."""
     shared_dir(docs.sparkSession)
     prints = fingerprints(docs, doc_id, text, shingle_words).checkpoint()
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    edges = fingerprint_links(nodes.select("fingerprint"), distance).distinct().checkpoint()
-    linked = edges.select(F.col("u").alias("id")).union(edges.select("v"))
-    groups = connected_components(linked, edges).withColumnRenamed("id", "fingerprint")
-    named = nodes.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint")).checkpoint()
-    firsts = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = _components(prints, F.col("doc_id"), distance)
+    firsts = named.groupBy("component").agg(F.min("first").alias("component_id"))
     of_print = named.join(firsts, "component").select("fingerprint", "component_id")
     return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, distance: int = 3, shingle_words: int = 3, doc_id: str = "doc_id",
                        text: str = "text") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: that with the smallest id."""
-    groups = near_duplicates(docs, distance, shingle_words, doc_id, text)
-    name = free_name(docs, "first_of_group")
-    firsts = groups.select(F.col("component_id").alias(name)).distinct()
-    return docs.join(firsts, F.col(doc_id).cast("long").eqNullSafe(F.col(name)), "left_semi").dropDuplicates([doc_id])
+    """``docs`` with one document of each near-duplicate group: that with the smallest id, one
+    without an id only where the whole group has none."""
+    rows, row_id = numbered(docs)
+    prints = fingerprints(rows, doc_id, text, shingle_words, row_id).checkpoint()
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")
+    firsts = _components(prints, first, distance).groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(firsts.select(F.col("first.row_id").alias(row_id)), row_id, "left_semi").select(*docs.columns)

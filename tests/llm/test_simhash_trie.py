@@ -66,6 +66,13 @@ def test_groups_of_documents_with_odd_rows(spark):
     assert trie.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_null_or_shared_ids_are_kept(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(60)) for c in "abcd"]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (None, texts[3])]
+    kept = trie.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == list(zip(texts, [None, None, 7, 7]))
+
+
 def test_hash_is_that_of_spark(spark):
     value = spark.range(1).select(F.xxhash64(F.lit("a b ç"))).first()[0]
     assert trie.fingerprint("A b ç") == int(np.int64(value).view(np.uint64))
