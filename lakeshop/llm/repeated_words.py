@@ -9,7 +9,7 @@ compared through those shared names (see :mod:`lakeshop.llm.repeats`).
 A word is removed if a window over it also starts in a document with a smaller doc_id.
 
 * null text: no words; null doc_id: comes before all others;
-* rows with the same doc_id are one document: neither removes from the other;
+* rows with the same doc_id: neither comes before the other, so neither removes from the other;
 * texts shorter than a window are kept whole.
 """
 

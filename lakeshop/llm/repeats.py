@@ -115,13 +115,13 @@ def _first_of_equals(keys: tuple[np.ndarray, ...], doc: np.ndarray, place: np.nd
 
 
 def _batches(batches: Iterator[pa.RecordBatch], tokenize: Callable, spans: bool) -> Iterator[tuple]:
-    """Document ids, spans, tokens and text ends, for limited numbers of tokens at a time."""
+    """Document ids with text keys, spans, tokens and text ends, for limited numbers of tokens at a time."""
     ids, parts, places, size = [], [], [], 0
     for batch in batches:
         for row in zip(*batch.columns):
-            ids.append(row[0].as_py())
-            parts.append(tokenize(row[1].as_py()))
-            places.append(row[2].as_py() if spans else None)
+            ids.append((row[0].as_py(), row[1].as_py()))
+            parts.append(tokenize(row[2].as_py()))
+            places.append(row[3].as_py() if spans else None)
             size += len(parts[-1])
             if size >= BATCH_TOKENS:
                 yield np.array(ids, np.int64), places, np.concatenate(parts), np.cumsum([len(p) for p in parts])
@@ -130,10 +130,10 @@ def _batches(batches: Iterator[pa.RecordBatch], tokenize: Callable, spans: bool)
         yield np.array(ids, np.int64), places, np.concatenate(parts), np.cumsum([len(p) for p in parts])
 
 
-def _rows(core: np.ndarray, whole: np.ndarray, doc: np.ndarray, place: np.ndarray, n: np.ndarray, repeated: np.ndarray) -> pa.RecordBatch:
+def _rows(core: np.ndarray, whole: np.ndarray, ids: np.ndarray, place: np.ndarray, n: np.ndarray, repeated: np.ndarray) -> pa.RecordBatch:
     """Rows to shuffle, with place, n and repeated packed into one number to keep them short."""
     span = (place << SPAN_BITS) | (n.astype(np.int64) << 1) | repeated
-    return pa.RecordBatch.from_pydict({"core": core.view(np.int64), "whole": whole.view(np.int64), "doc": doc, "span": span})
+    return pa.RecordBatch.from_pydict({"core": core.view(np.int64), "whole": whole.view(np.int64), "doc": ids[:, 0], "key": ids[:, 1], "span": span})
 
 
 def repeated_spans(docs: DataFrame, window: int, gram: int, tokenize: Callable, score: Callable, within: bool) -> DataFrame:
@@ -142,16 +142,21 @@ def repeated_spans(docs: DataFrame, window: int, gram: int, tokenize: Callable,
 
     ``tokenize`` gives a text's tokens as uint64, ``score`` their anchors' ranks. ``within``:
     an earlier place in the same document counts too.
+
+    Ids may be shared: a row's spans depend on its id and text alone, so they are gathered by the
+    id and a hash of the text.
     """
+    docs = docs.select("doc", F.xxhash64("text").alias("key"), "text")
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, _, tokens, ends in _batches(batches, tokenize, False):
             start, count, whole, core = segments(tokens, ends, window, gram, score(tokens))
             text = np.searchsorted(ends, start, side="right")
-            doc, place = ids[text], start - np.r_[0, ends][text]
-            repeated = _first_of_equals((whole, core), doc, place, within)
+            own, place = ids[text], start - np.r_[0, ends][text]
+            repeated = _first_of_equals((whole, core), own[:, 0], place, within)
             # Settled segments have no more to meet: their key only spreads them.
             core = np.where(repeated, scramble(start.astype(np.uint64) + whole), core)
-            yield _rows(core=core, whole=whole, doc=doc, place=place, n=count, repeated=repeated)
+            yield _rows(core=core, whole=whole, ids=own, place=place, n=count, repeated=repeated)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, spans, tokens, ends in _batches(batches, tokenize, True):
@@ -161,38 +166,38 @@ def repeated_spans(docs: DataFrame, window: int, gram: int, tokenize: Callable,
             at = np.repeat(starts, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             text = np.searchsorted(ends, at, side="right")
             one, two = (PrefixHash(tokens, b).of(at, at + window) for b in BASES)
-            doc, place = ids[text], at - begin[text]
-            repeated = _first_of_equals((one, two), doc, place, within)
+            own, place = ids[text], at - begin[text]
+            repeated = _first_of_equals((one, two), own[:, 0], place, within)
             one = np.where(repeated, scramble(at.astype(np.uint64) + one), one)
-            yield _rows(core=one, whole=two, doc=doc, place=place, n=np.ones_like(at), repeated=repeated)
+            yield _rows(core=one, whole=two, ids=own, place=place, n=np.ones_like(at), repeated=repeated)
 
-    columns = "core long, whole long, doc long, span long"
+    columns = "core long, whole long, doc long, key long, span long"
     same, group = Window.partitionBy("core", "whole").orderBy("doc", "span"), Window.partitionBy("core")
 
     def later(rows: DataFrame) -> DataFrame:
-        # Nothing is computed below the window, so only the four columns are shuffled.
+        # Nothing is computed below the window, so only the five columns are shuffled.
         place, n = F.shiftright("span", SPAN_BITS), F.shiftright("span", 1).bitwiseAND(F.lit((1 << (SPAN_BITS - 1)) - 1))
         firsts = rows.select("*", F.first("doc").over(same).alias("first_doc"), F.first("span").over(same).alias("first_span"))
         after = (F.col("first_doc") < F.col("doc")) | (
             F.lit(within) & (F.col("first_doc") == F.col("doc")) & (F.shiftright("first_span", SPAN_BITS) < place))
-        return firsts.select("core", "whole", "doc", place.alias("place"), n.cast("int").alias("n"),
+        return firsts.select("core", "whole", "doc", "key", place.alias("place"), n.cast("int").alias("n"),
                              ((F.col("span").bitwiseAND(F.lit(1)) == 1) | after).alias("repeated"))
 
     found = stored(later(docs.mapInArrow(cut, columns))
              .withColumn("mixed", F.min("whole").over(group) != F.max("whole").over(group))
              .filter(F.col("repeated") | F.col("mixed"))
-             .groupBy("doc").agg(
-                 F.collect_list(F.when(F.col("repeated"), F.struct("place", "n"))).alias("spans"),
-                 F.collect_list(F.when(~F.col("repeated"), F.struct("place", "n"))).alias("open")), "repeats")
+             .groupBy("doc", "key").agg(  # sets, as copies under one id bring the same spans
+                 F.collect_set(F.when(F.col("repeated"), F.struct("place", "n"))).alias("spans"),
+                 F.collect_set(F.when(~F.col("repeated"), F.struct("place", "n"))).alias("open")), "repeats")
     # Both joins with the texts take the same columns by the same key, so that Spark shuffles
     # the texts once and reuses them.
-    borders = docs.join(found.filter(F.size("open") > 0).select("doc", "open"), "doc").select("doc", "text", "open")
-    single = later(borders.mapInArrow(compare, columns)).filter("repeated").groupBy("doc").agg(
-        F.collect_list(F.struct("place", "n")).alias("more"))
+    borders = docs.join(found.filter(F.size("open") > 0).select("doc", "key", "open"), ["doc", "key"]).select("doc", "key", "text", "open")
+    single = later(borders.mapInArrow(compare, columns)).filter("repeated").groupBy("doc", "key").agg(
+        F.collect_set(F.struct("place", "n")).alias("more"))
     none = F.array().cast("array<struct<place:bigint,n:int>>")
-    spans = found.select("doc", "spans").join(single, "doc", "left").select(
-        "doc", F.concat("spans", F.coalesce("more", none)).alias("spans")).filter(F.size("spans") > 0)
-    return docs.join(spans, "doc", "left")
+    spans = found.select("doc", "key", "spans").join(single, ["doc", "key"], "left").select(
+        "doc", "key", F.concat("spans", F.coalesce("more", none)).alias("spans")).filter(F.size("spans") > 0)
+    return docs.join(spans, ["doc", "key"], "left")
 
 
 def covered(n_tokens: int, spans: list[dict] | None, window: int) -> np.ndarray:

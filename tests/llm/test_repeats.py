@@ -79,3 +79,18 @@ def test_null_and_repeated_ids_and_no_rows(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in remove_repeated_words(docs).collect()) == [(0, 0), (2, 0), (4, 40), (4, 40)]
     assert remove_repeated_bytes(docs).count() == 4
     assert remove_repeated_words(docs.limit(0)).count() == 0 and remove_repeated_bytes(docs.limit(0)).count() == 0
+
+
+def test_spans_stay_with_their_text_where_ids_are_shared(spark):
+    passage = " ".join(f"word{i}" for i in range(40))
+    texts = [(-5, passage), (7, f"{'start ' * 12}{passage} end"), (7, "short"), (7, "x y z " + passage), (7, "x y z " + passage), (8, "other " * 3)]
+    for ids in ({}, {-5: None}, {7: None, -5: None}):
+        docs = [(ids.get(d, d), t) for d, t in texts]
+        frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+        first = [(-(2**63) if d is None else d, t) for d, t in docs]
+        words = removed([(d, t.split()) for d, t in first], 13, False)
+        got = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in remove_repeated_words(frame).collect())
+        assert got == sorted((d or 0, len(g), sum(g)) for (d, _), g in zip(docs, words))
+        data = removed([(d, t.encode()) for d, t in first], 100, True)
+        got = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in remove_repeated_bytes(frame).collect())
+        assert got == sorted((d or 0, len(g), sum(g)) for (d, _), g in zip(docs, data))
