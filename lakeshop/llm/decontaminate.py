@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshop.llm.columns import free_name, let, lower_ascii, small_side, split_words
+from lakeshop.llm.columns import let, lower_ascii, numbered, small_side, split_words
 from lakeshop.session import shared_dir
 
 SHINGLE = 5
@@ -116,8 +116,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0
             .select("doc_id", "item_id", (-F.col("best.place")).alias("first_word"), "best.n_words", "best.similarity"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; a null id is never dropped."""
-    name = free_name(docs, "leaked")
-    leaked = benchmark_leaks(docs, benchmark, doc_id=doc_id, **options).select(F.col("doc_id").alias(name)).distinct()
-    return docs.join(leaked, F.col(doc_id) == F.col(name), "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item, whatever their ids."""
+    rows, row_id = numbered(docs)
+    leaked = benchmark_leaks(rows, benchmark, doc_id=row_id, **options).select(F.col("doc_id").alias(row_id)).distinct()
+    return rows.join(leaked, row_id, "left_anti").select(*docs.columns)

@@ -51,3 +51,11 @@ def test_drop_keeps_clean_documents(spark):
     bench = spark.createDataFrame([(0, item)], "item_id long, text string")
     assert {r.doc_id for r in decontaminate.drop_contaminated(docs.withColumn("leaked", F.lit(1)), bench).collect()} == {2, 3, None}
     assert decontaminate.drop_contaminated(docs, bench.limit(0)).count() == 4
+
+
+def test_drop_goes_by_document_not_by_id(spark):
+    item = " ".join(f"q{i}" for i in range(30))
+    rows = [(None, f"see {item} there"), (None, "clean"), (5, item), (5, "also clean")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(0, item)], "item_id long, text string")
+    assert {(r.doc_id, r.text) for r in decontaminate.drop_contaminated(docs, bench).collect()} == {(None, "clean"), (5, "also clean")}
