@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshop.llm import (decontaminate, host_reputation, katz_model, mixing, page_text, quality_rules, repeated_bytes,
-                          repeated_words, simhash_trie, token_store)
+from lakeshop.llm import (decontaminate, fill_in_middle, host_reputation, importance, katz_model, mixing, page_text,
+                          quality_rules, repeated_bytes, repeated_words, simhash_trie, token_store)
+from lakeshop.llm.exact_index import ExactIndex
 from lakeshop.session import new_lake_dir, shared_dir
 from lakeshop.sources.raw import read_table
 
@@ -105,3 +106,24 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, by a model fitted on pages that mark theirs."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return page_text.extract(pages, page_text.train(pages)).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def rearrange_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form and checksums of every document's fill-in-the-middle text and of the text rebuilt from it."""
+    out, name = fill_in_middle.rearrange(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    fim = F.col(name)
+    return out.select("doc_id", fim.n.alias("n"), fim.form.alias("form"), fim.prefix_chars.alias("prefix_chars"),
+                      fim.middle_chars.alias("middle_chars"), F.sha2(fim.text, 256).alias("output_sha256"),
+                      F.sha2(fill_in_middle.restore(fim.text, fim.form), 256).alias("restored_sha256"))
+
+
+def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the equal text that stays, by a new index of all documents."""
+    index = ExactIndex(spark, new_lake_dir(spark, "seen-texts"))
+    judged = index.judge(read_table(spark, data_dir, "documents"), "documents")
+    return judged.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every document for the benchmark's kind of text, and the twentieth drawn by it."""
+    return importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
