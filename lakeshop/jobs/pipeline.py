@@ -18,7 +18,7 @@ from lakeshop.jobs.tables import REJECTS_TABLE, SILVER_TABLES, Lake, without_wit
 from lakeshop.plans import gold, quality, silver
 from lakeshop.session import new_lake_dir, shared_dir
 from lakeshop.sources import generator, sinks
-from lakeshop.sources.landing import bronze_paths
+from lakeshop.sources.landing import bronze_paths, read_landing_csv
 from lakeshop.sources.raw import RAW_CLIENTS_SCHEMA, RAW_PURCHASES_SCHEMA
 
 LOG = logging.getLogger(__name__)
@@ -222,6 +222,33 @@ def full_refresh_report(spark, data_dir, lake_dir=None, as_of=DEFAULT_AS_OF, ski
     return out
 
 
+def refresh_from_csv(spark, clients_csv, purchases_csv, lake_dir=None, as_of=DEFAULT_AS_OF, root=None,
+                     landed=None) -> DataFrame:
+    """Land the client and purchase CSV files of two folders in bronze, build the silver and gold
+    tables from them and return the stored client summary.
+
+    Fails before anything is written, naming every folder without a file. Copies of an id count
+    in the order in which their files landed: by modification time, or by the times in
+    ``landed`` (source_file, landed_at), with files named from below ``root``.
+    """
+    lake_dir = _lake_dir(spark, lake_dir)
+    folders = {"clients": clients_csv, "achats": purchases_csv}
+    missing = [f"{kind} ({path})" for kind, path in folders.items() if not sinks.has_files(spark, path)]
+    if missing:
+        raise FileNotFoundError("no CSV file of " + " or ".join(missing))
+    for kind, path in folders.items():
+        lines = read_landing_csv(spark, path, kind, root)
+        if landed is not None:
+            known = landed.select("source_file", F.col("landed_at").alias("_known"))
+            lines = lines.join(known, "source_file", "left").withColumn(
+                "landed_at", F.coalesce("_known", "landed_at")).select(*lines.columns)
+        sinks.write_table(lines, bronze_paths(lake_dir)[kind])
+    bronze_clients, bronze_purchases = read_bronze(spark, lake_dir)
+    build_silver(spark, bronze_clients, without_withdrawn(bronze_purchases, lake_dir), lake_dir, as_of)
+    build_gold(spark, lake_dir, as_of)
+    return read_gold(spark, lake_dir)["client_summary"]
+
+
 # ------------------------------------------------------------------ publish and export
 
 

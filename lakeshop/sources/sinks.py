@@ -26,6 +26,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether any file lies in the folder or below it."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.listFiles(p, True).hasNext())
+
+
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this module created earlier in the same run."""
     fs, p = _fs_path(spark, path)
