@@ -1,7 +1,7 @@
 """Column-level expressions used by every table builder."""
 
 from lakeshop.functions.dates import DEFAULT_AS_OF, as_of_literal, month_key, weekday_name
-from lakeshop.functions.numeric import exact_sum, floor_days, hours_between, pct, round2
+from lakeshop.functions.numeric import floor_days, hours_between, money_sum, pct, round2
 from lakeshop.functions.parsing import parse_amount, parse_timestamp
 from lakeshop.functions.text import (
     NULL_TOKENS,
@@ -15,7 +15,7 @@ from lakeshop.functions.text import (
 
 __all__ = [
     "DEFAULT_AS_OF", "NULL_TOKENS", "as_of_literal", "clean_email", "clean_name",
-    "email_is_valid", "exact_sum", "floor_days", "hours_between", "month_key",
+    "email_is_valid", "floor_days", "hours_between", "money_sum", "month_key",
     "null_if_token", "parse_amount", "parse_timestamp", "pct", "round2", "strip",
     "title_case", "weekday_name",
 ]

@@ -338,3 +338,21 @@ def incremental_client_merge(spark, data_dir, state_dir=None, files_per_batch=1,
     merger = merge_landed_files(spark, lake.raw_clients, None, lake.landed_files, state_dir,
                                 files_per_batch, as_of, stop_after)
     return merger.clients()
+
+
+def incremental_gold_refresh(spark, data_dir, state_dir=None, files_per_batch=4, as_of=DEFAULT_AS_OF,
+                             stop_after=None) -> DataFrame:
+    """Merge newly landed files batch by batch and update the stored gold tables after each one.
+
+    Files merged by an earlier run on the same ``state_dir`` are skipped. Returns one row for each
+    row of the gold tables: its key as text, number of purchases, revenue, buyers and product.
+    """
+    from lakeshop.streaming.gold_state import GoldState
+    from lakeshop.streaming.merge import merge_landed_files
+
+    lake = Lake(spark, data_dir, as_of)
+    state_dir = state_dir or new_lake_dir(spark, "incremental-gold")
+    state = GoldState(spark, state_dir, as_of)
+    merge_landed_files(spark, lake.raw_clients, lake.raw_purchases, lake.landed_files, state_dir, files_per_batch, as_of,
+                       stop_after, state.update)
+    return gold.headline_rows(state.tables())

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshop.functions.dates import as_of_literal, month_key, months_between_keys
-from lakeshop.functions.numeric import EXACT, exact_mean, exact_sum, floor_days, hours_between, money_sum, pct, round2
+from lakeshop.functions.numeric import exact_mean, floor_days, hours_between, money_sum, pct, round2
 from lakeshop.operators.ranking import rank_by_value, row_positions, value_prefix
 from lakeshop.session import shared_dir
 
@@ -24,7 +24,7 @@ def _dated(purchases: DataFrame) -> DataFrame:
 
 
 def _money(total: Column) -> Column:
-    """round2 of an exact decimal total, 0.0 when there is none."""
+    """round2 of an exact total, 0.0 when there is none."""
     return F.coalesce(round2(total.cast("double")), F.lit(0.0))
 
 
@@ -40,14 +40,14 @@ def _with_country(per_client: DataFrame, clients: DataFrame) -> DataFrame:
 def new_vs_returning_buyers(purchases: DataFrame) -> DataFrame:
     """Per month: buyers, first-time buyers, returning buyers and first-timers' revenue."""
     per_client_month = _dated(purchases).groupBy("id_client", month_key(F.col("date_achat")).alias(MONTH)).agg(
-        exact_sum(F.col("montant")).alias("_total")
+        money_sum(F.col("montant")).alias("_total")
     )
     first = Window.partitionBy("id_client")
     flagged = per_client_month.withColumn("_new", F.col(MONTH) == F.min(MONTH).over(first))
     per_month = flagged.groupBy(MONTH).agg(
         F.count(F.lit(1)).alias("buyers"),
         F.count_if("_new").alias("new_buyers"),
-        F.sum(F.when(F.col("_new"), F.col("_total"))).alias("_new_total"),
+        money_sum(F.when(F.col("_new"), F.col("_total"))).alias("_new_total"),
     )
     return per_month.select(
         MONTH,
@@ -111,13 +111,13 @@ def cumulative_revenue(purchases: DataFrame) -> DataFrame:
     The running sums run over one row per month (a calendar-sized table).
     """
     per_month = _dated(purchases).groupBy(month_key(F.col("date_achat")).alias(MONTH)).agg(
-        exact_sum(F.col("montant")).alias("_total"), F.count(F.lit(1)).alias("_n")
+        money_sum(F.col("montant")).alias("_total"), F.count(F.lit(1)).alias("_n")
     )
     running = Window.orderBy(MONTH).rowsBetween(Window.unboundedPreceding, 0)
     return per_month.select(
         MONTH,
         round2(F.col("_total").cast("double")).alias("revenu_total"),
-        round2(F.sum("_total").over(running).cast("double")).alias("cumul_revenu"),
+        round2(money_sum(F.col("_total"), running)).alias("cumul_revenu"),
         F.sum("_n").over(running).cast("bigint").alias("cumul_ventes"),
     )
 
@@ -131,7 +131,7 @@ def rolling_7day_revenue(purchases: DataFrame) -> DataFrame:
     seven-fold fan-out of a deduplicated table.
     """
     dated = _dated(purchases).select("id_client", "montant", F.to_date("date_achat").alias("jour"))
-    per_day = dated.groupBy("jour").agg(F.count(F.lit(1)).alias("_n"), exact_sum(F.col("montant")).alias("_total"))
+    per_day = dated.groupBy("jour").agg(F.count(F.lit(1)).alias("_n"), money_sum(F.col("montant")).alias("_total"))
     span = per_day.agg(F.min("jour").alias("_first"), F.max("jour").alias("_last"))
     calendar = span.select(F.explode(F.sequence("_first", "_last")).alias("jour"))
     days = calendar.join(per_day, "jour", "left")
@@ -140,7 +140,7 @@ def rolling_7day_revenue(purchases: DataFrame) -> DataFrame:
         "jour",
         F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("nb_ventes"),
         _money(F.col("_total")).alias("revenu_jour"),
-        _money(F.sum(F.coalesce(F.col("_total"), F.lit(0).cast(EXACT))).over(trailing)).alias("revenu_7j"),
+        _money(money_sum(F.col("_total"), trailing)).alias("revenu_7j"),
     )
     buyer_days = dated.select("id_client", "jour").distinct()
     covered = buyer_days.select(
@@ -158,10 +158,10 @@ def top_product_share_by_month(purchases: DataFrame, monthly: DataFrame) -> Data
     per_pair = (
         _dated(purchases).filter(F.col("produit").isNotNull())
         .groupBy(month_key(F.col("date_achat")).alias(MONTH), "produit")
-        .agg(exact_sum(F.col("montant")).alias("_rev"))
+        .agg(money_sum(F.col("montant")).alias("_rev"))
     )
     month_total = _dated(purchases).groupBy(month_key(F.col("date_achat")).alias(MONTH)).agg(
-        exact_sum(F.col("montant")).alias("_month_total")
+        money_sum(F.col("montant")).alias("_month_total")
     )
     tops = monthly.filter(F.col("top_produit").isNotNull()).select(MONTH, "top_produit")
     top_rev = tops.join(
@@ -198,7 +198,7 @@ def basket_size_histogram(purchases: DataFrame) -> DataFrame:
         stats.append(F.struct(
             F.lit(label).alias("band"),
             F.count_if(cond).cast("bigint").alias("nb_ventes"),
-            _money(F.sum(F.when(cond, m.cast(EXACT)))).alias("revenu_total"),
+            _money(money_sum(F.when(cond, m))).alias("revenu_total"),
         ))
     return purchases.agg(F.array(*stats).alias("_bands")).select(F.inline("_bands"))
 
@@ -206,7 +206,7 @@ def basket_size_histogram(purchases: DataFrame) -> DataFrame:
 def weekday_sales(purchases: DataFrame) -> DataFrame:
     return purchases.filter(F.col("jour_semaine").isNotNull()).groupBy("jour_semaine").agg(
         F.count(F.lit(1)).cast("bigint").alias("nb_ventes"),
-        _money(exact_sum(F.col("montant"))).alias("revenu_total"),
+        _money(money_sum(F.col("montant"))).alias("revenu_total"),
         F.count_distinct("id_client").cast("bigint").alias("nb_clients_uniques"),
     )
 
@@ -214,7 +214,7 @@ def weekday_sales(purchases: DataFrame) -> DataFrame:
 def hourly_sales(purchases: DataFrame) -> DataFrame:
     return _dated(purchases).groupBy(F.hour("date_achat").cast("int").alias("heure")).agg(
         F.count(F.lit(1)).cast("bigint").alias("nb_ventes"),
-        _money(exact_sum(F.col("montant"))).alias("revenu_total"),
+        _money(money_sum(F.col("montant"))).alias("revenu_total"),
     )
 
 
@@ -224,7 +224,7 @@ def hourly_sales(purchases: DataFrame) -> DataFrame:
 def _per_client(purchases: DataFrame, *keys: Column | str) -> DataFrame:
     """Purchases reduced to one row per (client, keys): count and exact total."""
     return purchases.groupBy("id_client", *keys).agg(
-        F.count(F.lit(1)).alias("_n"), exact_sum(F.col("montant")).alias("_total")
+        F.count(F.lit(1)).alias("_n"), money_sum(F.col("montant")).alias("_total")
     )
 
 
@@ -233,7 +233,7 @@ def country_product_revenue(clients: DataFrame, purchases: DataFrame) -> DataFra
     country's revenue."""
     per_client = _per_client(purchases.filter(F.col("produit").isNotNull()), "produit")
     per_pair = _with_country(per_client, clients).groupBy("pays", "produit").agg(
-        F.sum("_n").alias("_n"), F.sum("_total").alias("_total"), F.count(F.lit(1)).alias("_buyers")
+        F.sum("_n").alias("_n"), money_sum(F.col("_total")).alias("_total"), F.count(F.lit(1)).alias("_buyers")
     )
     country = Window.partitionBy("pays")
     return per_pair.select(
@@ -241,14 +241,14 @@ def country_product_revenue(clients: DataFrame, purchases: DataFrame) -> DataFra
         F.col("_n").cast("bigint").alias("nb_ventes"),
         round2(F.col("_total").cast("double")).alias("revenu_total"),
         F.col("_buyers").cast("bigint").alias("nb_clients_uniques"),
-        pct(F.col("_total"), F.sum("_total").over(country)).alias("share_of_country_pct"),
+        pct(F.col("_total"), money_sum(F.col("_total"), country)).alias("share_of_country_pct"),
     )
 
 
 def country_monthly_sales(clients: DataFrame, purchases: DataFrame) -> DataFrame:
     per_client = _per_client(_dated(purchases), month_key(F.col("date_achat")).alias(MONTH))
     per_pair = _with_country(per_client, clients).groupBy("pays", MONTH).agg(
-        F.sum("_n").alias("_n"), F.sum("_total").alias("_total"), F.count(F.lit(1)).alias("_buyers")
+        F.sum("_n").alias("_n"), money_sum(F.col("_total")).alias("_total"), F.count(F.lit(1)).alias("_buyers")
     )
     return per_pair.select(
         "pays", MONTH,
@@ -265,7 +265,7 @@ def product_monthly_sales(purchases: DataFrame) -> DataFrame:
         .groupBy("produit", month_key(F.col("date_achat")).alias(MONTH))
         .agg(
             F.count(F.lit(1)).alias("_n"),
-            exact_sum(F.col("montant")).alias("_total"),
+            money_sum(F.col("montant")).alias("_total"),
             F.count_distinct("id_client").alias("_buyers"),
         )
     )
@@ -281,7 +281,7 @@ def product_monthly_sales(purchases: DataFrame) -> DataFrame:
 def top_products_per_country(clients: DataFrame, purchases: DataFrame, top: int = 3) -> DataFrame:
     """The ``top`` products by revenue in each client country (ties: smaller name)."""
     per_client = _per_client(purchases.filter(F.col("produit").isNotNull()), "produit")
-    per_pair = _with_country(per_client, clients).groupBy("pays", "produit").agg(F.sum("_total").alias("_total"))
+    per_pair = _with_country(per_client, clients).groupBy("pays", "produit").agg(money_sum(F.col("_total")).alias("_total"))
     order = Window.partitionBy("pays").orderBy(F.col("_total").desc(), F.col("produit").asc())
     ranked = per_pair.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.filter(F.col("rank") <= top).select(
@@ -359,7 +359,7 @@ def revenue_concentration(summary: DataFrame, shares: tuple[int, ...] = (1, 10,
     buyers = _buyers(summary).select("id_client", "montant_total").checkpoint(eager=True)
     prefix = value_prefix(buyers, "montant_total", descending=True)
     n = buyers.select(F.count(F.lit(1))).scalar()
-    amount = F.col("montant_total").cast(EXACT)
+    amount = F.col("montant_total")
     rows = []
     for share in shares:
         k = F.ceil(n * F.lit(share) / F.lit(100))
@@ -367,9 +367,9 @@ def revenue_concentration(summary: DataFrame, shares: tuple[int, ...] = (1, 10,
         rows.append(F.struct(
             F.lit(share).cast("int").alias("top_pct"),
             k.cast("bigint").alias("clients"),
-            F.sum(amount * take).alias("_top"),
+            money_sum(amount * take).alias("_top"),
         ))
-    total = buyers.agg(exact_sum(F.col("montant_total"))).scalar()
+    total = buyers.agg(money_sum(F.col("montant_total"))).scalar()
     return prefix.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows")).select(
         "top_pct", "clients", pct(F.col("_top"), total).alias("revenue_share_pct")
     )
@@ -394,11 +394,11 @@ def client_rank_in_country(summary: DataFrame) -> DataFrame:
     base = _buyers(summary).filter(F.col("pays").isNotNull()).select(
         "id_client", "pays", "montant_total").checkpoint(eager=True)
     ranked = rank_by_value(base, "montant_total", partition_by=["pays"], descending=True)
-    totals = base.groupBy("pays").agg(exact_sum(F.col("montant_total")).alias("_country"))
+    totals = base.groupBy("pays").agg(money_sum(F.col("montant_total")).alias("_country"))
     return ranked.join(totals, "pays").select(
         "id_client", "pays", "montant_total",
         (F.col("rows_before") + 1).cast("int").alias("rank"),
-        pct(F.col("montant_total").cast(EXACT), F.col("_country")).alias("share_pct"),
+        pct(F.col("montant_total"), F.col("_country")).alias("share_pct"),
     )
 
 
@@ -482,7 +482,7 @@ def purchase_sessions(purchases: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.min("date_achat").alias("session_start"),
         F.max("date_achat").alias("session_end"),
         F.count(F.lit(1)).cast("bigint").alias("nb_achats"),
-        _money(exact_sum(F.col("montant"))).alias("montant_total"),
+        _money(money_sum(F.col("montant"))).alias("montant_total"),
     )
     return sessions.select("id_client", "session_start", "session_end", "nb_achats", "montant_total")
 
@@ -494,7 +494,7 @@ def hourly_buyers_sliding(purchases: DataFrame, size_minutes: int = 60, slide_mi
     per_window = _dated(purchases).groupBy(w.alias("_w")).agg(
         F.count_distinct("id_client").cast("bigint").alias("buyers"),
         F.count(F.lit(1)).cast("bigint").alias("nb_ventes"),
-        _money(exact_sum(F.col("montant"))).alias("revenu_total"),
+        _money(money_sum(F.col("montant"))).alias("revenu_total"),
     )
     return per_window.select(
         F.col("_w.start").cast("timestamp_ntz").alias("window_start"),
@@ -562,7 +562,7 @@ def client_lifetime_value(client_summary: DataFrame, purchases: DataFrame, as_of
     """Per client: purchases a year since first seen, and the spend to expect in the next 365
     days at that rate. A client is known since registering or first buying, whichever came
     first; less than a day counts as one. Buyers with neither time have no rate."""
-    totals = purchases.groupBy("id_client").agg(exact_sum(F.col("montant")).cast("double").alias("_total"))
+    totals = purchases.groupBy("id_client").agg(money_sum(F.col("montant")).cast("double").alias("_total"))
     since = F.least("date_inscription", "premier_achat")
     days = F.when(since.isNotNull(), F.greatest(floor_days(since, as_of_literal(as_of)), F.lit(1)))
 
@@ -579,7 +579,7 @@ def correction_impact(first: DataFrame, latest: DataFrame) -> DataFrame:
     (``latest``) instead of the first one (``first``)."""
     def per_month(purchases: DataFrame, name: str) -> DataFrame:
         return _dated(purchases).groupBy(month_key(F.col("date_achat")).alias(MONTH)).agg(
-            F.count(F.lit(1)).alias(f"ventes_{name}"), exact_sum(F.col("montant")).alias(f"_{name}"))
+            F.count(F.lit(1)).alias(f"ventes_{name}"), money_sum(F.col("montant")).alias(f"_{name}"))
 
     def total(name: str) -> Column:
         return F.coalesce(F.col(f"_{name}"), F.lit(0))

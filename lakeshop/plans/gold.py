@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshop.functions.dates import as_of_literal, month_key
-from lakeshop.functions.numeric import exact_mean, floor_days, money_sum, nonzero, pct, round2
+from lakeshop.functions.numeric import (exact_mean, floor_days, merged_parts, money, money_parts, money_sum, nonzero, pct,
+                                        round2)
 from lakeshop.operators.relational import arg_max_label
 
 CLIENT_SUMMARY_COLUMNS = (
@@ -21,6 +22,12 @@ CLIENT_SUMMARY_COLUMNS = (
     "nb_achats", "montant_total", "montant_moyen", "montant_min", "montant_max",
     "premier_achat", "dernier_achat", "produit_favori", "jours_depuis_inscription", "valeur_client",
 )
+CLIENT_SUMMARY_SCHEMA = (
+    "id_client bigint, nom string, email string, date_inscription timestamp_ntz, pays string, is_email_valid boolean, "
+    "processed_at timestamp_ntz, nb_achats bigint, montant_total double, montant_moyen double, montant_min double, "
+    "montant_max double, premier_achat timestamp_ntz, dernier_achat timestamp_ntz, produit_favori string, "
+    "jours_depuis_inscription bigint, valeur_client double"
+)
 PRODUCT_COLUMNS = (
     "produit", "nb_ventes", "revenu_total", "prix_moyen", "prix_min", "prix_max",
     "nb_clients_uniques", "premiere_vente", "derniere_vente", "part_marche_pct", "processed_at",
@@ -56,8 +63,12 @@ def purchases_per_client(purchases: DataFrame) -> DataFrame:
 
 def client_summary(clients: DataFrame, purchases: DataFrame, as_of=None) -> DataFrame:
     """One row per silver client, buyer or not (aggregate first, then join)."""
-    per_client = purchases_per_client(purchases)
-    joined = clients.join(per_client, "id_client", "left")
+    return client_rows(clients.join(purchases_per_client(purchases), "id_client", "left"), as_of)
+
+
+def client_rows(joined: DataFrame, as_of=None, *keep: str) -> DataFrame:
+    """The client summary from clients with the figures of ``purchases_per_client`` beside them,
+    and any other columns to keep."""
     total = F.coalesce(F.col("_total").cast("double"), F.lit(0.0))
     count = F.coalesce(F.col("nb_achats"), F.lit(0)).cast("bigint")
     days = floor_days(F.col("date_inscription"), as_of_literal(as_of))
@@ -69,7 +80,7 @@ def client_summary(clients: DataFrame, purchases: DataFrame, as_of=None) -> Data
         F.coalesce(round2(exact_mean(F.col("_total"), count)), F.lit(0.0)).alias("montant_moyen"),
         "montant_min", "montant_max", "premier_achat", "dernier_achat", "produit_favori",
         days.alias("jours_depuis_inscription"),
-        round2(total / nonzero(days) * F.lit(365.0)).alias("valeur_client"),
+        round2(total / nonzero(days) * F.lit(365.0)).alias("valeur_client"), *keep,
     )
 
 
@@ -80,7 +91,7 @@ def product_analytics(purchases: DataFrame, as_of=None) -> DataFrame:
         .groupBy("produit")
         .agg(
             F.count(F.lit(1)).alias("nb_ventes"),
-            money_sum(F.col("montant")).alias("_total"),
+            money_parts(F.col("montant")).alias("_parts"),
             F.min("montant").alias("prix_min"),
             F.max("montant").alias("prix_max"),
             F.count_distinct("id_client").alias("nb_clients_uniques"),
@@ -88,9 +99,14 @@ def product_analytics(purchases: DataFrame, as_of=None) -> DataFrame:
             F.max("date_achat").alias("derniere_vente"),
         )
     )
+    return product_rows(per_product, as_of)
+
+
+def product_rows(per_product: DataFrame, as_of=None) -> DataFrame:
+    """The product table from one row of figures per product, its revenue as ``money_parts``."""
     # Scalar subquery over the (catalogue-sized) per-product table: no join, no window.
-    grand_total = per_product.select(money_sum(F.col("_total"))).scalar()
-    return per_product.select(
+    grand_total = per_product.select(money(merged_parts(F.col("_parts")))).scalar()
+    return per_product.withColumn("_total", money(F.col("_parts"))).select(
         "produit",
         F.col("nb_ventes").cast("bigint").alias("nb_ventes"),
         round2(F.col("_total").cast("double")).alias("revenu_total"),
@@ -114,9 +130,13 @@ def month_product_revenue(purchases: DataFrame) -> DataFrame:
 
 def top_product_per_month(purchases: DataFrame) -> DataFrame:
     """Per month, the product with the largest unrounded revenue (ties: smallest name)."""
+    return top_product(month_product_revenue(purchases))
+
+
+def top_product(revenue: DataFrame) -> DataFrame:
+    """Per month, the best product from the revenue of each month and product."""
     return (
-        month_product_revenue(purchases)
-        .groupBy("annee_mois")
+        revenue.groupBy("annee_mois")
         .agg(
             arg_max_label(F.col("produit"), F.col("_revenue")).alias("top_produit"),
             F.max("_revenue").alias("_top_revenue"),
@@ -136,7 +156,11 @@ def monthly_sales(purchases: DataFrame, as_of=None) -> DataFrame:
         money_sum(F.col("montant")).alias("_total"),
         F.count_distinct("id_client").alias("nb_clients_uniques"),
     )
-    top = top_product_per_month(purchases).select("annee_mois", "top_produit")
+    return month_rows(per_month, top_product_per_month(purchases).select("annee_mois", "top_produit"), as_of)
+
+
+def month_rows(per_month: DataFrame, top: DataFrame, as_of=None) -> DataFrame:
+    """The monthly table from one row of figures per month and each month's top product."""
     return per_month.join(top, "annee_mois", "left").select(
         "annee_mois",
         F.col("nb_ventes").cast("bigint").alias("nb_ventes"),
@@ -155,7 +179,7 @@ def country_analytics(clients: DataFrame, purchases: DataFrame, as_of=None) -> D
     and only then grouped by country, so the fact table is shuffled once, by client.
     """
     per_client = purchases.groupBy("id_client").agg(
-        F.count(F.lit(1)).alias("_n"), money_sum(F.col("montant")).alias("_total")
+        F.count(F.lit(1)).alias("_n"), money_parts(F.col("montant")).alias("_parts")
     )
     located = clients.filter(F.col("pays").isNotNull()).select("id_client", "pays")
     per_country = (
@@ -163,11 +187,16 @@ def country_analytics(clients: DataFrame, purchases: DataFrame, as_of=None) -> D
         .groupBy("pays")
         .agg(
             F.coalesce(F.sum("_n"), F.lit(0)).alias("nb_achats"),
-            money_sum(F.col("_total")).alias("_total"),
+            money(merged_parts(F.col("_parts"))).alias("_total"),
             F.count("_n").alias("nb_clients_actifs"),
             F.count(F.lit(1)).alias("nb_clients_total"),
         )
     )
+    return country_rows(per_country, as_of)
+
+
+def country_rows(per_country: DataFrame, as_of=None) -> DataFrame:
+    """The country table from one row of figures per country."""
     total = F.coalesce(F.col("_total").cast("double"), F.lit(0.0))
     return per_country.select(
         "pays",
@@ -211,3 +240,19 @@ def global_kpis(client_summary_df: DataFrame, country_df: DataFrame, product_df:
         top_pays.alias("top_pays"),
         top_produit.alias("top_produit"),
     )
+
+
+def headline_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """The main figures of all four gold tables in one layout, to compare two states of them."""
+    layout = {
+        "client_summary": ("id_client", "nb_achats", "montant_total", None, "produit_favori"),
+        "product_analytics": ("produit", "nb_ventes", "revenu_total", "nb_clients_uniques", None),
+        "monthly_sales": ("annee_mois", "nb_ventes", "revenu_total", "nb_clients_uniques", "top_produit"),
+        "country_analytics": ("pays", "nb_achats", "revenu_total", "nb_clients_actifs", None),
+    }
+    names = ("row_key", "nb", "revenu", "acheteurs", "produit")
+    types = ("string", "bigint", "double", "bigint", "string")
+    rows = [tables[table].select(F.lit(table).alias("table_name"), *[
+        (F.lit(None) if column is None else F.col(column)).cast(kind).alias(name) for column, name, kind in zip(columns, names, types)])
+        for table, columns in layout.items()]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2]).unionByName(rows[3])

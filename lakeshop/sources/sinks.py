@@ -32,19 +32,24 @@ def has_files(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.listFiles(p, True).hasNext())
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created earlier in the same run."""
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made earlier in the same run."""
     fs, p = _fs_path(spark, path)
     fs.delete(p, True)
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> int:
+# Tables that this process wrote, each with the folder of its state before, if that is its own too.
+_written: dict[str, str | None] = {}
+
+
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", counted: bool = True) -> int | None:
     """Write ``df`` to ``path``, replacing (or appending to) it only once ``df`` has been
-    fully computed; returns the rows loaded, counted from the written files.
+    fully computed; returns the rows loaded if ``counted``, from the written files.
 
-    The rows are first written in full to a staging folder next to the target. To
-    replace, the old folder is then renamed to ``<path>.replaced-<id>``, for its owner to
-    delete or restore, and the staging folder takes its place (metadata operations); to append, the staged files are added to the target.
+    The rows are first written in full to a staging folder next to the target. To replace, the
+    staging folder takes the place of the old one (metadata operations). The old one is kept as
+    ``<path>.replaced-<id>``, for its owner to delete or restore; of those that this process wrote,
+    only the last is kept. To append, the staged files are added to the target.
     """
     spark = df.sparkSession
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
@@ -52,26 +57,28 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "o
     if mode == "overwrite":
         fs, target = _fs_path(spark, path)
         _, source = _fs_path(spark, staging)
-        if fs.exists(target):
-            _, aside = _fs_path(spark, f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}")
-            if not fs.rename(target, aside):
-                raise OSError(f"could not move {path} aside")
+        replaced = f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}"
+        if fs.exists(target) and not fs.rename(target, _fs_path(spark, replaced)[1]):
+            raise OSError(f"could not move {path} aside")
         parent = target.getParent()
         if parent is not None and not fs.exists(parent):
             fs.mkdirs(parent)
         if not fs.rename(source, target):
             raise OSError(f"could not move {staging} to {path}")
-        return spark.read.format(fmt).schema(df.schema).load(path).count()
+        if _written.get(path):
+            remove_own_folder(spark, _written[path])
+        _written[path] = replaced if path in _written else None
+        return spark.read.format(fmt).schema(df.schema).load(path).count() if counted else None
     staged = spark.read.format(fmt).schema(df.schema).load(staging)
     rows = staged.count()
     staged.write.mode(mode).format(fmt).save(path)
-    _remove_own_folder(spark, staging)
+    remove_own_folder(spark, staging)
     return rows
 
 
-def write_table(df: DataFrame, path: str) -> int:
-    """Replace the Parquet table at ``path`` with ``df``; returns the rows written."""
-    return replace_table(df, path)
+def write_table(df: DataFrame, path: str) -> None:
+    """Replace the Parquet table at ``path`` with ``df``."""
+    replace_table(df, path, counted=False)
 
 
 def _nan_to_null(df: DataFrame) -> DataFrame:

@@ -5,14 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import math
 import re
+from decimal import Decimal, localcontext
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakeshop.functions import numeric, parsing, text
+from lakeshop.functions.numeric import merged_parts, money, money_parts, money_sum
 
 # Letters, marks, digits, punctuation and some of the whitespace characters strip removes
 # (tab, line feed, ideographic, no-break and thin spaces).
@@ -112,3 +115,22 @@ def test_floor_days(spark, start, end, days):
 def test_line_breaks_after_a_time_give_null(spark):
     values = ["2024-01-05\n", "2024-01-05\u2028", "2024-01-05 1:2:3\n", "2024-01-05\r\n"]
     assert run(spark, values, parsing.parse_timestamp) == [None] * 4
+
+
+def test_money_sums_are_exact_at_any_size(spark):
+    """Against Python's exact decimals, also when sums are merged or run over a window."""
+    groups = {
+        "sizes": [1e33, 1e14, 4e-7], "tiny": [4e-7] * 20_000, "cents": [0.1] * 10 + [0.005] * 3 + [99999999.99],
+        "digits": [2.9999999999999996, 99999.99999999999, 1e26, 9999999999999.99, 123456789.123456789], "huge": [3e37] * 4 + [0.01],
+        "mixed": [10.0 ** e / 7 for e in range(-8, 34)],
+    }
+    with localcontext() as context:
+        context.prec = 400
+        want = {k: float(sum(Decimal(repr(v)) for v in vs)) for k, vs in groups.items()}
+    df = spark.createDataFrame([(k, v, i % 3) for k, vs in groups.items() for i, v in enumerate(vs)] + [("none", None, 0)],
+                               "k string, v double, part int").repartition(3)
+    assert {r.k: r.s for r in df.groupBy("k").agg(money_sum(F.col("v")).alias("s")).collect()} == {**want, "none": None}
+    parts = df.groupBy("k", "part").agg(money_parts(F.col("v")).alias("p"))
+    assert {r.k: r.s for r in parts.groupBy("k").agg(money(merged_parts(F.col("p"))).alias("s")).collect()} == {**want, "none": None}
+    over = df.select("k", money_sum(F.col("v"), Window.partitionBy("k")).alias("s")).distinct()
+    assert {r.k: r.s for r in over.collect()} == {**want, "none": None}
