@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshop.functions.dates import DEFAULT_AS_OF
-from lakeshop.jobs.tables import REJECTS_TABLE, SILVER_TABLES, Lake, without_withdrawn
+from lakeshop.jobs.tables import KEYS, REJECTS_TABLE, SILVER_TABLES, Lake, without_withdrawn
 from lakeshop.plans import gold, quality, silver
 from lakeshop.session import new_lake_dir, shared_dir
 from lakeshop.sources import generator, sinks
@@ -144,7 +144,7 @@ def build_gold(spark: SparkSession, lake_dir: str, as_of=None, written: set[str]
     paths = {}
     for name, df in tables.items():
         paths[name] = f"{lake_dir}/gold/{name}"
-        sinks.write_table(df, paths[name])
+        sinks.write_table(df, paths[name], KEYS.get(f"gold/{name}"))
         if written is not None:
             written.add(name)
     return paths

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from lakeshop.plans import analytics, gold, serving, silver
 from lakeshop.session import new_lake_dir
-from lakeshop.sources import sinks
+from lakeshop.sources import paged, sinks
 from lakeshop.sources.raw import read_landed_files, read_raw_clients, read_raw_purchases
 
 SILVER_TABLES = {"silver_clients": "silver_clients", "silver_purchases": "silver_achats"}
 REJECTS_TABLE = "silver_achats_rejects"
 HISTORY_TABLE = "client_history"
 WITHDRAWN_TABLE = "withdrawn_files"
+# Tables that rows are looked up in by their key.
+KEYS = {"gold/client_summary": "id_client"}
 
 
 def without_withdrawn(raw_purchases: DataFrame, lake_dir: str | None) -> DataFrame:
@@ -63,7 +65,7 @@ class Lake:
         """Store ``table`` as ``name`` in place of the previous one and read it back."""
         if self.lake_dir is None:
             self.lake_dir = new_lake_dir(self.spark)
-        sinks.write_table(table, f"{self.lake_dir}/{name}")
+        sinks.write_table(table, f"{self.lake_dir}/{name}", KEYS.get(name))
         self._stored[name] = self.spark.read.parquet(f"{self.lake_dir}/{name}")
         return self._stored[name]
 
@@ -192,8 +194,15 @@ def global_kpis(spark, data_dir, as_of=None, lake_dir=None) -> DataFrame:
 
 def list_clients(spark, data_dir, page=1, page_size=20, pays=None, sort_by="montant_total",
                  sort_order="desc", as_of=None, lake_dir=None) -> DataFrame:
-    return serving.list_clients(Lake(spark, data_dir, as_of, lake_dir).client_summary, page, page_size, pays,
-                                sort_by, sort_order)
+    """A page of the client summary. Over a stored lake it comes from a copy sorted by the column,
+    made on first use, so that deep pages cost no more than the first."""
+    lake = Lake(spark, data_dir, as_of, lake_dir)
+    if lake_dir is None:
+        return serving.list_clients(lake.client_summary, page, page_size, pays, sort_by, sort_order)
+    path = f"{lake.lake_dir}/gold/client_pages/{sort_by}-{sort_order}"
+    serving.check_page(lake.client_summary, page, page_size, sort_by)
+    paged.write_pages(lake.client_summary, path, sort_by, sort_order, "id_client", "pays")
+    return serving.client_page(*paged.read_page(spark, path, (page - 1) * page_size, page_size, pays or None), page, page_size)
 
 
 def top_clients(spark, data_dir, limit=10, by="montant_total", as_of=None, lake_dir=None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakeshop.functions.dates import as_of_literal, month_key, months_between_keys
 from lakeshop.functions.numeric import exact_mean, floor_days, hours_between, money_sum, pct, round2
 from lakeshop.operators.ranking import rank_by_value, row_positions, value_prefix
+from lakeshop.operators.sets import rolling_distinct
 from lakeshop.session import shared_dir
 
 MONTH = "annee_mois"
@@ -126,9 +127,8 @@ def rolling_7day_revenue(purchases: DataFrame) -> DataFrame:
     """Every calendar day from the first to the last purchase day: the day's sales and
     revenue, the trailing seven-day revenue and distinct buyers.
 
-    Distinct buyers over seven days cannot be summed from daily counts, so each
-    (client, day) pair is credited to the seven days whose window holds it: a fixed
-    seven-fold fan-out of a deduplicated table.
+    Distinct buyers over seven days cannot be summed from daily counts; each day's set of
+    buyers is built once, and the sets of seven days are merged.
     """
     dated = _dated(purchases).select("id_client", "montant", F.to_date("date_achat").alias("jour"))
     per_day = dated.groupBy("jour").agg(F.count(F.lit(1)).alias("_n"), money_sum(F.col("montant")).alias("_total"))
@@ -142,11 +142,7 @@ def rolling_7day_revenue(purchases: DataFrame) -> DataFrame:
         _money(F.col("_total")).alias("revenu_jour"),
         _money(money_sum(F.col("_total"), trailing)).alias("revenu_7j"),
     )
-    buyer_days = dated.select("id_client", "jour").distinct()
-    covered = buyer_days.select(
-        "id_client", F.explode(F.sequence(F.col("jour"), F.date_add("jour", 6))).alias("jour")
-    )
-    buyers = covered.groupBy("jour").agg(F.count_distinct("id_client").alias("acheteurs_7j"))
+    buyers = rolling_distinct(dated, "id_client", "jour", 7).select(F.col("day").alias("jour"), F.col("members").alias("acheteurs_7j"))
     return sums.join(buyers, "jour", "left").select(
         "jour", "nb_ventes", "revenu_jour", "revenu_7j",
         F.coalesce(F.col("acheteurs_7j"), F.lit(0)).cast("bigint").alias("acheteurs_7j"),

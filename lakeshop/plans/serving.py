@@ -6,7 +6,7 @@ every rank is reproducible. Values are copied from the gold tables unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshop.operators.relational import check_columns, ranked_page, rank_all
@@ -50,12 +50,20 @@ def list_clients(
     sort_order: str = "desc",
 ) -> DataFrame:
     """One page of client summaries, with the number of matching clients on every row."""
+    check_page(summary, page, page_size, sort_by)
+    matching = filter_equals(summary, "pays", pays)
+    rows = ranked_page(matching, sort_by, sort_order, ["id_client"], (page - 1) * page_size, page_size)
+    return client_page(rows, matching.select(F.count(F.lit(1))).scalar(), page, page_size)
+
+
+def check_page(summary: DataFrame, page: int, page_size: int, sort_by: str) -> None:
     _bounded("page", page, 1, 2**31 - 1)
     _bounded("page_size", page_size, 1, 100)
     check_columns(summary, sort_by)
-    matching = filter_equals(summary, "pays", pays)
-    rows = ranked_page(matching, sort_by, sort_order, ["id_client"], (page - 1) * page_size, page_size)
-    total = matching.select(F.count(F.lit(1))).scalar()
+
+
+def client_page(rows: DataFrame, total: Column, page: int, page_size: int) -> DataFrame:
+    """The layout of a page, from its ranked rows and the number of matching clients."""
     return rows.select(
         "rank", *CLIENT_RESULT_COLUMNS,
         total.cast("bigint").alias("total"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshop.functions.dates import as_of_literal
+from lakeshop.operators.ranking import row_positions
 
 # The ten products a generated purchase can name.
 PRODUCTS = ("Laptop", "Phone", "Tablet", "Headphones", "Monitor", "Keyboard", "Mouse", "Webcam", "Speaker", "Charger")
@@ -33,14 +34,16 @@ def generate_purchases(client_ids: DataFrame, avg_purchases_per_client: int = 15
     """1 to ``2 * avg`` purchases per client id within the 365 days before ``as_of``,
     amounts 10.00 to 500.00 and one of ``PRODUCTS``.
 
-    ``id_achat`` is ``id_client * 2avg + index``: unique for distinct client ids.
+    Clients are numbered in order of their id, and purchases by client and index from 1 up with
+    gaps, so purchase ids stay small and unique however large the (distinct) client ids are.
     """
     most = 2 * int(avg_purchases_per_client)
     if most < 1:
         raise ValueError("avg_purchases_per_client must be at least 1")
     ids = client_ids.select(F.col("id_client").cast("bigint").alias("id_client"))
+    ids = row_positions(ids, [F.col("id_client")], F.col("id_client"))
     counts = ids.withColumn("_n", (_draw(seed, "count", F.col("id_client")) % most + 1).cast("int"))
-    rows = counts.select("id_client", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_i"))
+    rows = counts.select("id_client", "position", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_i"))
     cents = _draw(seed, "amount", F.col("id_client"), F.col("_i")) % F.lit(49_001) + F.lit(1_000)
     offset = _draw(seed, "time", F.col("id_client"), F.col("_i")) % F.lit(_SECONDS_PER_YEAR)
     product = F.element_at(
@@ -48,7 +51,7 @@ def generate_purchases(client_ids: DataFrame, avg_purchases_per_client: int = 15
         (_draw(seed, "product", F.col("id_client"), F.col("_i")) % F.lit(len(PRODUCTS)) + 1).cast("int"),
     )
     return rows.select(
-        (F.col("id_client") * F.lit(most) + F.col("_i")).cast("bigint").alias("id_achat"),
+        ((F.col("position") - 1) * F.lit(most) + F.col("_i") + 1).cast("bigint").alias("id_achat"),
         "id_client",
         (as_of_literal(as_of) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), offset.cast("decimal(18,6)")))
         .alias("date_achat"),

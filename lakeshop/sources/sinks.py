@@ -42,7 +42,8 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 _written: dict[str, str | None] = {}
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", counted: bool = True) -> int | None:
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", counted: bool = True,
+                  **options: str) -> int | None:
     """Write ``df`` to ``path``, replacing (or appending to) it only once ``df`` has been
     fully computed; returns the rows loaded if ``counted``, from the written files.
 
@@ -53,7 +54,7 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "o
     """
     spark = df.sparkSession
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").format(fmt).save(staging)
+    df.write.mode("overwrite").format(fmt).options(**options).save(staging)
     if mode == "overwrite":
         fs, target = _fs_path(spark, path)
         _, source = _fs_path(spark, staging)
@@ -76,9 +77,17 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "o
     return rows
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path`` with ``df``."""
-    replace_table(df, path, counted=False)
+def write_table(df: DataFrame, path: str, key: str | None = None) -> None:
+    """Replace the Parquet table at ``path`` with ``df``.
+
+    With a ``key``, each file is sorted by it and has Bloom filters for it, so that a lookup reads
+    the few row groups that can hold the key and skips all other files.
+    """
+    options = {}
+    if key is not None:
+        df = df.sortWithinPartitions(key)
+        options = {f"parquet.bloom.filter.enabled#{key}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+    replace_table(df, path, counted=False, **options)
 
 
 def _nan_to_null(df: DataFrame) -> DataFrame:
@@ -90,11 +99,19 @@ def _nan_to_null(df: DataFrame) -> DataFrame:
     ])
 
 
+def _fingerprint(df: DataFrame) -> str:
+    """The same text for the same rows in any order, and hardly ever for others."""
+    parts = [F.sum(F.xxhash64(F.lit(seed), *df.columns).cast("decimal(38,0)")) for seed in (1, 2)]
+    return "-".join(str(v) for v in df.agg(F.count(F.lit(1)), *parts).first())
+
+
 def publish_table(df: DataFrame, key: str, path: str, mode: str = "replace", fmt: str = "parquet") -> tuple[int, str | None]:
     """Publish one serving table after checking its key.
 
     A repeated or null key fails the table before anything is written, so the previous
-    published copy stays in place. Returns ``(rows written, error or None)``.
+    published copy stays in place; so does, when appending, a key that is published already.
+    Only a load whose rows are all there, as they are, is no error: it adds nothing, so an append
+    may be repeated after a failure. Returns ``(rows written, error or None)``.
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
@@ -105,7 +122,15 @@ def publish_table(df: DataFrame, key: str, path: str, mode: str = "replace", fmt
         ).first()
         if bad["null_keys"] or bad["repeated_keys"]:
             return 0, f"key check failed on {key}: {bad['repeated_keys']} repeated, {bad['null_keys']} null"
-        return replace_table(_nan_to_null(df), path, fmt, "overwrite" if mode == "replace" else "append"), None
+        clean = _nan_to_null(df)
+        if mode == "append" and path_exists(df.sparkSession, path):
+            published = df.sparkSession.read.format(fmt).schema(df.schema).load(path).join(clean.select(key), key, "left_semi")
+            n_published = published.count()
+            if n_published and _fingerprint(published.select(*df.columns)) == _fingerprint(clean):
+                return 0, None
+            if n_published:
+                return 0, f"key check failed on {key}: {n_published} published already"
+        return replace_table(clean, path, fmt, "overwrite" if mode == "replace" else "append"), None
     except Exception as exc:
         return 0, f"{type(exc).__name__}: {exc}"
 

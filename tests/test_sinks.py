@@ -59,7 +59,8 @@ def test_publish_keeps_previous_copy_on_bad_key(spark, scratch_dir):
     rows, error = sinks.publish_table(bad, "k", f"{scratch_dir}/t")
     assert rows == 0 and "1 repeated" in error and "1 null" in error
     assert sorted(r["k"] for r in spark.read.parquet(f"{scratch_dir}/t").collect()) == [1, 2]
-    rows, error = sinks.publish_table(good, "k", f"{scratch_dir}/t", mode="append")
+    more = good.withColumn("k", F.col("k") + 2)
+    rows, error = sinks.publish_table(more, "k", f"{scratch_dir}/t", mode="append")
     assert rows == 2 and spark.read.parquet(f"{scratch_dir}/t").count() == 4
 
 
