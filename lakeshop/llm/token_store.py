@@ -35,7 +35,16 @@ from lakeshop.llm.columns import small_side
 
 SHARD_BYTES = 4_000_000
 CACHE_WORDS, CACHE_CHARS = 400_000, 48
-WORDS_A_CALL, WORD_END, LAST_LATIN = 256, "</w>", "\u024f"
+# Longer runs of punctuation stay with their word; that only makes for more different words.
+LONGEST_ENDING = 8
+LAST_LATIN = "\u024f"
+PROBES = ["word", "\u00e9lan", "stra\u00dfe", "q"]
+# Byte-level vocabularies spell printable bytes as themselves, the others as letters from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+PUNCTUATION, LETTER = 1, 2
+BYTE_KINDS = np.array([PUNCTUATION if chr(b) in string.punctuation else LETTER if b < 128 and chr(b).isalnum() else 0
+                       for b in range(256)], np.uint8)
 DICTIONARY_BYTES = 32_768
 # The dictionary is fitted on so many documents of at most so many characters.
 SAMPLE_DOCS, SAMPLE_CHARS = 500, 4_096
@@ -47,9 +56,9 @@ class WordEncoder:
     """Encodes texts as bytes of ids, remembering the ids of words.
 
     The tokenizer must never join characters across ASCII white space, nor a letter or digit
-    with the punctuation after it, and must ignore case, as is so for lower-case vocabularies
-    with word ends. A text's ids are then those of its words in a row, and a new word costs
-    nothing if it is a known one with other capitals or a comma behind it.
+    with the punctuation after it, and must ignore the case of A-Z, as is so for lower-case
+    vocabularies with word ends. A text's ids are then those of its words in a row. Texts are cut
+    and put together as arrays; only their distinct words are handled one by one.
     """
 
     def __init__(self, path: str):
@@ -57,64 +66,89 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab()
-        self.id_bytes = 2 if max(vocabulary.values(), default=0) < 1 << 16 else 4
-        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        last_id = max(self.tokenizer.get_vocab().values(), default=0)
+        self.id_bytes = 2 if last_id < 1 << 16 else 4
+        self.written = [i.to_bytes(self.id_bytes, "little") for i in range(last_id + 1)]
         self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
-        words = [_ascii_split(t or "") for t in texts]
-        new = {w: _parts(w) for w in {w for ws in words for w in ws}.difference(self.known)}
-        added = list({p for parts in new.values() for p in parts}.difference(self.known))
-        self.known.update(self._ids(added))
-        for word, parts in new.items():
-            self.known[word] = b"".join([self.known[p] for p in parts])
-        end = np.array([end_id], f"<u{self.id_bytes}").tobytes()
-        out = [b"".join(map(self.known.__getitem__, ws)) + end for ws in words]
-        added += [w for w, parts in new.items() if parts != (w,)]
-        room = CACHE_WORDS - len(self.known) + len(added)
-        for i, word in enumerate(added):  # long words and those beyond the memory's size are forgotten
+        # Lower-case words of letters can go straight to the model, if it spells bytes as these do.
+        self.direct = False
+        self.direct = self._ids(PROBES) == {w: self._model_ids(w) for w in PROBES}
+
+    def encode(self, texts: list[bytes], end_id: int) -> list[bytes]:
+        """The ids of every text, each text with the end id behind it."""
+        words, codes, text_of = _distinct_words(texts)
+        new = [w for w in words if w not in self.known]
+        self.known.update(self._ids(new))
+        runs = [self.known[w] for w in words]
+        room = CACHE_WORDS - len(self.known) + len(new)
+        for i, word in enumerate(new):  # long words and those beyond the memory's size are forgotten
             if i >= room or len(word) > CACHE_CHARS:
-                self.known.pop(word, None)
-        return out
+                del self.known[word]
+
+        sizes = np.fromiter(map(len, runs), np.int64, len(runs)) // self.id_bytes
+        ids = np.frombuffer(b"".join(runs), f"<u{self.id_bytes}")
+        # Each word of the texts copies the run of its distinct word.
+        size, first = sizes[codes], (np.cumsum(sizes) - sizes)[codes]
+        ends = np.cumsum(size)
+        ids = ids[np.repeat(first - ends + size, size) + np.arange(size.sum())]
+        borders = np.concatenate(([0], np.cumsum(np.bincount(text_of, size, len(texts))))).astype(np.int64).tolist()
+        data, end, width = ids.tobytes(), np.array([end_id], f"<u{self.id_bytes}").tobytes(), self.id_bytes
+        return [data[a * width:b * width] + end for a, b in zip(borders, borders[1:])]
+
+    def _model_ids(self, word: str) -> bytes:
+        spelt = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return b"".join([self.written[t.id] for t in self.tokenizer.model.tokenize(spelt)])
 
     def _ids(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of each word. Words of letters end in one token that ends a word, so many
-        are encoded as one text and told apart by those tokens."""
-        plain = [w for w in words if w.isalpha()]
-        rows = [plain[i:i + WORDS_A_CALL] for i in range(0, len(plain), WORDS_A_CALL)]
-        found, alone = {}, [w for w in words if not w.isalpha()]
-        for row, coded in zip(rows, self.tokenizer.encode_batch_fast([" ".join(r) for r in rows], add_special_tokens=False)):
-            ids = np.array(coded.ids, f"<u{self.id_bytes}")
-            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * self.id_bytes
-            if len(ends) == len(row):
-                data = ids.tobytes()
-                found.update((w, data[a:b]) for w, a, b in zip(row, [0, *ends.tolist()], ends.tolist()))
-            else:
-                alone += row
-        coded = self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)
-        found.update((w, np.array(c.ids, f"<u{self.id_bytes}").tobytes()) for w, c in zip(alone, coded))
+        """The ids of each word, as the tokenizer gives them."""
+        found, others = {}, words
+        if self.direct:
+            others = []
+            for word in words:
+                if word.isalpha() and word.islower() and (word.isascii() or max(word) <= LAST_LATIN):
+                    found[word] = self._model_ids(word)
+                else:
+                    others.append(word)
+        coded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        found.update((w, np.array(c.ids, f"<u{self.id_bytes}").tobytes()) for w, c in zip(others, coded))
         return found
 
 
-def _parts(word: str) -> tuple[str, ...]:
-    """A word in lower case, cut before the punctuation it ends in. Words with a character that
-    may act across such a cut (a special token's ``|``, a last letter beyond Latin) stay whole."""
-    if "|" in word:
-        return (word,)
-    if word.isascii():
-        word = word.lower()
-    stem = word.rstrip(string.punctuation)
-    if len(stem) in (0, len(word)) or not stem[-1].lower().isalnum() or stem[-1] > LAST_LATIN:
-        return (word,)
-    return stem, word[len(stem):]
-
+def _distinct_words(texts: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of the texts; for every word in them, its place among these and its text.
 
-def _ascii_split(text: str) -> list[str]:
-    for white in "\t\n\x0b\x0c\r":
-        text = text.replace(white, " ")
-    return [w for w in text.split(" ") if w]
+    Words are cut before the punctuation they end in, and those in ASCII are put in lower case, but
+    for words with a ``|``, which special tokens are made of.
+    """
+    data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
+    white = (data == 32) | (data - np.uint8(9) < 5)  # unsigned: 9 to 13
+    heads = ~white & np.concatenate(([True], white[:-1]))
+    text_of = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), np.flatnonzero(heads), side="right")
+    data, heads = data[~white], heads[~white]
+    starts = np.flatnonzero(heads)
+    if not len(starts):
+        return [], np.empty(0, np.int64), text_of
+    ends = np.append(starts[1:], len(data))
+
+    kind = BYTE_KINDS[data]
+    barred = np.logical_or.reduceat(data == ord("|"), starts)
+    last = ends - 1
+    for _ in range(LONGEST_ENDING):
+        at_end = np.flatnonzero((kind[last] == PUNCTUATION) & (last > starts))
+        if not len(at_end):
+            break
+        last[at_end] -= 1
+    # Two bytes from C3 to C8 on are a Latin letter, but for the signs of multiplication and division.
+    lead, byte = data[last - 1], data[last]
+    latin = (byte > 127) & (lead >= 0xC3) & (lead <= 0xC8) & ~((lead == 0xC3) & ((byte == 0x97) | (byte == 0xB7)))
+    cut = ~barred & (last < ends - 1) & ((kind[last] == LETTER) | latin)
+    ascii_only = np.ones(len(starts), bool) if data.max() < 128 else ~np.logical_or.reduceat(data > 127, starts)
+    data = np.where((data - np.uint8(65) < 26) & np.repeat(ascii_only & ~barred, ends - starts), data | 32, data)
+    heads[last[cut] + 1] = True
+    text_of = np.repeat(text_of, 1 + cut)
+    offsets = np.append(np.flatnonzero(heads), len(data))
+    words = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
+    return words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy(), text_of
 
 
 def encoder(path: str) -> WordEncoder:
@@ -127,7 +161,7 @@ def encoder(path: str) -> WordEncoder:
 def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int) -> bytes:
     """A zstandard dictionary from a fixed draw of short documents."""
     short = docs.filter(F.length("text").between(1, SAMPLE_CHARS))
-    sample = [r.text for r in short.orderBy(F.xxhash64("doc_id", "text"), "text").limit(SAMPLE_DOCS).select("text").collect()]
+    sample = [r.text.encode() for r in short.orderBy(F.xxhash64("doc_id", "text"), "text").limit(SAMPLE_DOCS).select("text").collect()]
     ids = encoder(tokenizer_path).encode(sample, end_id)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, ids).as_bytes()
@@ -135,15 +169,15 @@ def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int) -> bytes
         return b"".join(ids)[-DICTIONARY_BYTES:]
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], chars: int = 1_000_000) -> Iterator[tuple[list, list]]:
-    """Documents in groups of limited text."""
+def _pieces(batches: Iterator[pa.RecordBatch], limit: int = 4_000_000) -> Iterator[tuple[list, list]]:
+    """Ids and texts of documents, in groups of limited size."""
     ids, texts, size = [], [], 0
     for batch in batches:
         for doc, text in zip(batch.column(0), batch.column(1)):
             ids.append(doc.as_py())
-            texts.append(text.as_py())
-            size += len(texts[-1] or "")
-            if size >= chars:
+            texts.append(text.as_buffer().to_pybytes() if text.is_valid else b"")
+            size += len(texts[-1])
+            if size >= limit:
                 yield ids, texts
                 ids, texts, size = [], [], 0
     if ids:
