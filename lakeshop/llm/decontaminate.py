@@ -15,7 +15,8 @@ deviation of 3, so the default radius of 19 passes all but a few in ten thousand
 All steps are column expressions and equi-joins. The benchmark's shingles are broadcast only
 up to a checked number of rows.
 
-* null or short text (under five words), on either side: never a match;
+* an item of one to four words has no shingle: it is found where a document holds exactly its words;
+* null or blank text, on either side: never a match;
 * letter case (A-Z) and white space don't count;
 * repeated rows: same document, same matches; null ids are kept as null.
 """
@@ -76,16 +77,30 @@ def _fingerprinted(texts: DataFrame) -> DataFrame:
     return shingled.withColumn("fingerprint", let(F.transform("shingles", lambda s: F.xxhash64(s)), _simhash))
 
 
+def _short_items(words: DataFrame, items: DataFrame) -> DataFrame:
+    """Where documents hold items that are shorter than a shingle, as whole sequences of words."""
+    lengths = sorted(r[0] for r in items.select("n_words").distinct().collect())  # four at most
+
+    def runs(n: int) -> Column:
+        heads = F.slice("words", F.lit(1), F.greatest(F.size("words") - (n - 1), F.lit(0)))
+        return F.transform(heads, lambda w, i: F.struct(
+            i.alias("first_word"), F.concat_ws(" ", w, *[F.get("words", i + k) for k in range(1, n)]).alias("words_text")))
+
+    return words.select("doc_id", F.inline(F.flatten(F.array(*map(runs, lengths))))).join(small_side(items), "words_text").groupBy("doc_id", "item_id").agg(
+        F.min("first_word").alias("first_word"), F.first("n_words").alias("n_words"), F.lit(1.0).alias("similarity"))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = 19,
                     doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
                     item_text: str = "text") -> DataFrame:
     """doc_id, item_id, first_word (place of the best window, from 0), n_words and similarity:
     one row for each document and item that it holds."""
     shared_dir(docs.sparkSession)
-    items = (benchmark.select(F.col(item_id).alias("item_id"), split_words(lower_ascii(F.col(item_text))).alias("words"))
-             .filter(F.size("words") >= SHINGLE)
+    every = (benchmark.select(F.col(item_id).alias("item_id"), split_words(lower_ascii(F.col(item_text))).alias("words"))
+             .filter(F.size("words") > 0)
              .select("item_id", F.size("words").alias("n_words"), F.array_join("words", " ").alias("words_text"))
              .distinct().checkpoint())
+    items, short = every.filter(F.col("n_words") >= SHINGLE), every.filter(F.col("n_words") < SHINGLE)
     places = small_side(items.select(
         "n_words", F.posexplode(_shingles(F.split("words_text", " "), F.xxhash64)).alias("offset", "hash")).distinct().checkpoint())
 
@@ -112,8 +127,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0
              .filter(F.col("similarity") >= similarity)
              .select("n_words", "words_text", "item_id", "similarity"))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("place"), "n_words"))
-    return (windows.join(pairs, ["n_words", "words_text"]).groupBy("doc_id", "item_id").agg(best.alias("best"))
-            .select("doc_id", "item_id", (-F.col("best.place")).alias("first_word"), "best.n_words", "best.similarity"))
+    found = (windows.join(pairs, ["n_words", "words_text"]).groupBy("doc_id", "item_id").agg(best.alias("best"))
+             .select("doc_id", "item_id", (-F.col("best.place")).alias("first_word"), "best.n_words", "best.similarity"))
+    return found if short.isEmpty() else found.unionByName(_short_items(words, short))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

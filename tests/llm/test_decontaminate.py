@@ -59,3 +59,12 @@ def test_drop_goes_by_document_not_by_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     bench = spark.createDataFrame([(0, item)], "item_id long, text string")
     assert {(r.doc_id, r.text) for r in decontaminate.drop_contaminated(docs, bench).collect()} == {(None, "clean"), (5, "also clean")}
+
+
+def test_short_items_are_found_whole(spark):
+    rows = [(1, "A red\nfox ran"), (2, "red the fox"), (3, "fox"), (4, "red foxes"), (5, None), (None, "one red fox and a red fox")]
+    bench = [(0, "Red fox"), (1, "a red fox ran"), (2, "ran"), (3, " "), (4, "not there at all")]
+    found = decontaminate.benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                          spark.createDataFrame(bench, "item_id long, text string"))
+    got = {(r.doc_id, r.item_id, r.first_word, r.n_words, r.similarity) for r in found.collect()}
+    assert got == {(1, 0, 1, 2, 1.0), (1, 1, 0, 4, 1.0), (1, 2, 3, 1, 1.0), (None, 0, 1, 2, 1.0)}
