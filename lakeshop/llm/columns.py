@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshop.session import new_lake_dir
+from lakeshop.sources.sinks import remove_own_folder
 
 # Words are runs of anything but ASCII white space.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
@@ -51,10 +55,20 @@ def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to a new folder in the cluster's shared one and read back, with the disk
-    that its shuffles took given free."""
-    spark, path = df.sparkSession, new_lake_dir(df.sparkSession, purpose)
+@contextmanager
+def short_lived_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the cluster's shared one for a table that is needed only inside the block."""
+    path = new_lake_dir(spark, purpose)
+    try:
+        yield path
+    finally:
+        remove_own_folder(spark, path)
+
+
+def stored(df: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
+    """``df`` written to ``path``, or a new folder in the cluster's shared one, and read back,
+    with the disk that its shuffles took given free."""
+    spark, path = df.sparkSession, path or new_lake_dir(df.sparkSession, purpose)
     before = spark.conf.get(FREE_SHUFFLES, None)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:

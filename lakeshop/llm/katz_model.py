@@ -10,8 +10,8 @@ something for new words.
 Words are numbered from the most to the least frequent. A word's count then follows from its
 number by a short list of steps: N tokens have at most sqrt(2 N) different counts. Documents are
 handled in blocks of about ``BLOCK_TOKENS`` tokens. A block sends each different pair once, in
-sorted and compressed arrays, to the bucket that keeps the pair's context, and gets its
-probability back. Pairs of a context too frequent for one bucket are spread over all of them.
+sorted and compressed arrays, to the bucket that keeps the pair's context, and gets back the
+pair's count, or the context's backoff weight if there is none. Pairs of a context too frequent for one bucket are spread over all of them.
 
 * null or blank text: the end mark alone; every row is scored by itself, whatever its doc_id;
 * very long text: a block of its own; ties in count: numbered by hash;
@@ -29,10 +29,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshop.llm.columns import lower_ascii, split_words, stored
+from lakeshop.llm.columns import lower_ascii, short_lived_folder, split_words, stored
 
 GT_COUNTS = 5
 BLOCK_TOKENS = 1 << 20
@@ -133,6 +133,7 @@ class KatzModel:
 def _cut_blocks(batches: Iterator[pa.RecordBatch], block_tokens: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, words = batch.column("doc_id"), batch.column("words")
+        learn = batch.column("learn").to_numpy(zero_copy_only=False)
         offsets, hashes = words.offsets.to_numpy(), words.values.to_numpy()
         firsts = np.flatnonzero(np.diff((offsets[:-1] - offsets[0]) // block_tokens, prepend=-1))
         for first, last in zip(firsts, [*firsts[1:], len(ids)]):
@@ -140,33 +141,41 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch], block_tokens: int) -> Iterato
             part = pa.ListArray.from_arrays(pa.array([0, last - first], pa.int32()), ids.slice(first, last - first))
             yield pa.RecordBatch.from_arrays(
                 [part, *(pa.array([_pack(a)], pa.binary()) for a in (
-                    np.diff(offsets[first:last + 1]), distinct, places.astype(np.uint32)))],
-                ["doc_ids", "sizes", "words", "places"])
+                    np.diff(offsets[first:last + 1]), learn[first:last], distinct, places.astype(np.uint32)))],
+                ["doc_ids", "sizes", "learn", "words", "places"])
 
 
-def text_blocks(docs: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """Blocks of documents: their ids, sizes in tokens, different words (64-bit hashes) and the
-    place of each token's word among those."""
+def text_blocks(docs: DataFrame, path: str, learn: Column | None = None, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """Blocks of documents, stored at ``path``: their ids, sizes in tokens, whether to ``learn``
+    from them (by default all), different words (64-bit hashes) and the place of each token's
+    word among those."""
     words = F.array_append(split_words(lower_ascii(F.col("text"))), F.lit(END))
-    hashed = docs.select("doc_id", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
+    learn = F.lit(True) if learn is None else F.coalesce(learn, F.lit(False))
+    hashed = docs.select("doc_id", learn.alias("learn"), F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
     blocks = hashed.mapInArrow(
         lambda batches: _cut_blocks(batches, block_tokens),
-        f"doc_ids array<{docs.schema['doc_id'].dataType.simpleString()}>, sizes binary, words binary, places binary")
-    return stored(blocks.withColumn("block", F.monotonically_increasing_id()), "katz-blocks")
+        f"doc_ids array<{docs.schema['doc_id'].dataType.simpleString()}>, "
+        "sizes binary, learn binary, words binary, places binary")
+    return stored(blocks.withColumn("block", F.monotonically_increasing_id()), "katz-blocks", path)
+
+
+def _learned(row: dict) -> np.ndarray:
+    """Whether each token of a block is to be learned from."""
+    return np.repeat(_unpack(row["learn"], np.bool_), _unpack(row["sizes"], np.int32))
 
 
 def _block_words(batches):
     for batch in batches:
         for row in batch.to_pylist():
             words = _unpack(row["words"], np.int64)
-            counts = np.bincount(_unpack(row["places"], np.uint32), minlength=len(words))
+            counts = np.bincount(_unpack(row["places"], np.uint32)[_learned(row)], minlength=len(words))
             yield pa.RecordBatch.from_pydict({"block": np.full(len(words), row["block"]), "word": words,
                                               "place": np.arange(len(words)), "count": counts})
 
 
 def block_words(blocks: DataFrame) -> DataFrame:
-    """Each different word of each block, with its count there."""
-    return blocks.select("block", "words", "places").mapInArrow(_block_words, "block long, word long, place long, count long")
+    """Each different word of each block, with the number of times it is learned from there."""
+    return blocks.drop("doc_ids").mapInArrow(_block_words, "block long, word long, place long, count long")
 
 
 def numbered_tokens(blocks: DataFrame, words: DataFrame) -> DataFrame:
@@ -175,10 +184,10 @@ def numbered_tokens(blocks: DataFrame, words: DataFrame) -> DataFrame:
         distinct = np.full(len(_unpack(block["words"][0].as_py(), np.int64)), UNKNOWN_ID, np.uint32)
         distinct[found["place"].to_numpy()] = found["id"].to_numpy()
         tokens = distinct[_unpack(block["places"][0].as_py(), np.uint32)]
-        return block.select(["block", "doc_ids", "sizes"]).append_column("tokens", pa.array([_pack(tokens)], pa.binary()))
+        return block.select(["block", "doc_ids", "sizes", "learn"]).append_column("tokens", pa.array([_pack(tokens)], pa.binary()))
 
     found = block_words(blocks).join(words, "word").select("block", "place", "id")
-    schema = f"block long, doc_ids {blocks.schema['doc_ids'].dataType.simpleString()}, sizes binary, tokens binary"
+    schema = f"block long, doc_ids {blocks.schema['doc_ids'].dataType.simpleString()}, sizes binary, learn binary, tokens binary"
     numbered = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(number, schema)
     return stored(numbered, "katz-tokens")
 
@@ -191,19 +200,25 @@ def _pair_keys(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return contexts << _WORD_BITS | tokens, tokens, sizes
 
 
-def block_pairs(tokens: DataFrame, singles: Singles) -> DataFrame:
-    """Each block's different pairs with their counts there, one row for each bucket."""
+def _by_bucket(tokens: DataFrame, singles: Singles, counted: bool) -> DataFrame:
+    """Each block's different pairs, one row for each bucket: all of them, or with their counts
+    those that are learned from."""
     def spread(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                keys, counts = np.unique(_pair_keys(row)[0], return_counts=True)
+                keys = _pair_keys(row)[0]
+                keys, counts = np.unique(keys[_learned(row)] if counted else keys, return_counts=True)
                 buckets = singles.bucket(keys)
                 parts = [(b, buckets == b) for b in np.unique(buckets)]
-                yield pa.RecordBatch.from_pydict({
-                    "bucket": [b for b, _ in parts], "block": [row["block"]] * len(parts),
-                    "keys": [_pack_sorted(keys[at]) for _, at in parts], "counts": [_pack(counts[at]) for _, at in parts]})
+                columns = {"bucket": pa.array([b for b, _ in parts], pa.int64()),
+                           "block": pa.array([row["block"]] * len(parts), pa.int64()),
+                           "keys": pa.array([_pack_sorted(keys[at]) for _, at in parts], pa.binary())}
+                if counted:
+                    columns["counts"] = pa.array([_pack(counts[at]) for _, at in parts], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return tokens.select("block", "sizes", "tokens").mapInArrow(spread, "bucket long, block long, keys binary, counts binary")
+    return tokens.drop("doc_ids").mapInArrow(
+        spread, "bucket long, block long, keys binary" + (", counts binary" if counted else ""))
 
 
 def _merge_pairs(rows: pa.Table) -> pa.Table:
@@ -264,74 +279,99 @@ def _number_words(counts: DataFrame, bucket_tokens: int) -> tuple[DataFrame, Sin
     return ranked.select("word", number.alias("id")), Singles(np.cumsum(words), each, int((each * words).sum()), bucket_tokens)
 
 
+def _train(blocks: DataFrame, bucket_tokens: int) -> tuple[KatzModel, DataFrame]:
+    """The model, and the numbered tokens of all blocks."""
+    counts = block_words(blocks).groupBy("word").agg(F.sum("count").alias("count")).filter("count > 0")
+    words, singles = _number_words(counts, bucket_tokens)
+    tokens = numbered_tokens(blocks, words)
+    pairs = stored(_by_bucket(tokens, singles, counted=True).groupBy("bucket").applyInArrow(
+        _merge_pairs, "bucket long, keys binary, counts binary, n array<long>"), "katz-pairs")
+    sums = pairs.agg(*[F.sum(F.get("n", F.lit(r))) for r in range(1, GT_COUNTS + 2)]).first()
+    losses = _losses({r: n or 0 for r, n in enumerate(sums, 1)})
+    return KatzModel(words, pairs.drop("n"), singles, losses, _frequent_contexts(pairs, singles, losses)), tokens
+
+
 def train(docs: DataFrame, bucket_tokens: int = BUCKET_TOKENS) -> KatzModel:
     """Fit the model on doc_id and text of all ``docs`` and store its tables."""
-    blocks = text_blocks(docs)
-    words, singles = _number_words(block_words(blocks).groupBy("word").agg(F.sum("count").alias("count")), bucket_tokens)
-    sent = block_pairs(numbered_tokens(blocks, words), singles)
-    pairs = stored(sent.groupBy("bucket").applyInArrow(_merge_pairs, "bucket long, keys binary, counts binary, n array<long>"), "katz-pairs")
-    n = {r: pairs.agg(F.sum(F.get("n", F.lit(r)))).first()[0] or 0 for r in range(1, GT_COUNTS + 2)}
-    losses = _losses(n)
-    return KatzModel(words, pairs.drop("n"), singles, losses, _frequent_contexts(pairs, singles, losses))
-
-
-def _log_p(asked: np.ndarray, keys: np.ndarray, counts: np.ndarray, model: tuple) -> np.ndarray:
-    """log10 probability of each pair asked for: its own if it was seen, else the context's
-    backoff weight and the probability of the word alone."""
-    singles, losses, frequent = model
-    p = singles.p
-    contexts, totals, weights = frequent
-    if len(keys):
-        firsts, count, given_up, seen = _context_sums(keys, counts, singles, losses)
-        own = (keys[firsts] >> _WORD_BITS).astype(float)
-        rare = ~np.isin(own, contexts)
-        contexts = np.concatenate([contexts, own[rare]])
-        totals = np.concatenate([totals, count[rare]])
-        weights = np.concatenate([weights, _log_weight(count, given_up, seen, p[-1])[rare]])
-        order = np.argsort(contexts)
-        contexts, totals, weights = contexts[order], totals[order], weights[order]
-    logs = np.log10(p)[singles.step(asked & np.uint64(UNKNOWN_ID))]
-    if not len(contexts):
-        return logs
-    context = (asked >> _WORD_BITS).astype(float)
-    at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-    logs += np.where(contexts[at] == context, weights[at], 0.0)
-    if len(keys):
-        pair = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-        known = keys[pair] == asked
-        r = counts[pair[known]]
-        logs[known] = np.log10((r - losses[np.minimum(r, GT_COUNTS)]) / totals[at[known]])
-    return logs
+    with short_lived_folder(docs.sparkSession, "katz-blocks") as path:
+        return _train(text_blocks(docs, path), bucket_tokens)[0]
 
 
 def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score (single words, one added to each count) and score
     (log10 probability of the text) of every row."""
-    singles, parameters = model.singles, (model.singles, model.losses, model.frequent)
+    with short_lived_folder(docs.sparkSession, "katz-blocks") as path:
+        return _score(numbered_tokens(text_blocks(docs, path), model.words), model)
+
+
+def train_and_score(docs: DataFrame, learn: Column) -> tuple[KatzModel, DataFrame]:
+    """The model of the documents to ``learn`` from and the scores of all ``docs``, whose texts
+    are cut into words only once."""
+    with short_lived_folder(docs.sparkSession, "katz-blocks") as path:
+        model, tokens = _train(text_blocks(docs, path, learn), BUCKET_TOKENS)
+    return model, _score(tokens, model)
+
+
+def _log_weights(context: np.ndarray, keys: np.ndarray, counts: np.ndarray, singles: Singles, losses: np.ndarray,
+                 frequent: np.ndarray) -> np.ndarray:
+    """log10 backoff weight of each context, from a bucket's pairs; 0 for one never seen."""
+    contexts, _, weights = frequent
+    at = np.isin(keys >> _WORD_BITS, context) & ~singles.is_frequent(keys >> _WORD_BITS)
+    if at.any():
+        firsts, *sums = _context_sums(keys[at], counts[at], singles, losses)
+        contexts = np.append(contexts, keys[at][firsts] >> _WORD_BITS)
+        weights = np.append(weights, _log_weight(*sums, singles.p[-1]))
+    if not len(contexts):
+        return np.zeros(len(context))
+    order = np.argsort(contexts)
+    place = order[np.minimum(np.searchsorted(contexts, context, sorter=order), len(order) - 1)]
+    return np.where(contexts[place] == context, weights[place], 0.0)
+
+
+def _score(tokens: DataFrame, model: KatzModel) -> DataFrame:
+    singles, losses, frequent = model.singles, model.losses, model.frequent
 
     def answer(asked: pa.Table, kept: pa.Table) -> pa.Table:
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        keys, counts = np.zeros(1, np.uint64), np.zeros(1, np.int64)  # no pair has the key 0 and the count 0
         if len(kept):
             keys, counts = _unpack_sorted(kept["keys"][0].as_py()), _unpack(kept["counts"][0].as_py(), np.int64)
-        logs = [_pack(_log_p(_unpack_sorted(k), keys, counts, parameters)) for k in asked["keys"].to_pylist()]
-        return asked.select(["block", "bucket"]).append_column("logs", pa.array(logs, pa.binary()))
+        found, new = [], []
+        for row in asked["keys"]:
+            pairs = _unpack_sorted(row.as_py())
+            at = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
+            found.append(np.where(keys[at] == pairs, counts[at], 0))
+            new.append(pairs[found[-1] == 0] >> _WORD_BITS)
+        weights = np.zeros(0)
+        if new:
+            weights = _log_weights(np.concatenate(new), keys[counts > 0], counts[counts > 0], singles, losses, frequent)
+        parts = np.split(weights, np.cumsum([len(n) for n in new])[:-1])
+        return asked.select(["block", "bucket"]).append_column(
+            "counts", pa.array([_pack(f) for f in found], pa.binary())).append_column(
+            "weights", pa.array([_pack(w) for w, _ in zip(parts, new)], pa.binary()))
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, tokens, sizes = _pair_keys({name: block[name][0].as_py() for name in ("tokens", "sizes")})
+        keys, words, sizes = _pair_keys({name: block[name][0].as_py() for name in ("tokens", "sizes")})
         distinct, places = np.unique(keys, return_inverse=True)
-        buckets, logs = singles.bucket(distinct), np.zeros(len(distinct))
+        buckets, r, weights = singles.bucket(distinct), np.zeros(len(distinct), np.int64), np.zeros(len(distinct))
         for row in answers.to_pylist():
-            logs[buckets == row["bucket"]] = _unpack(row["logs"], np.float64)
-        counts = np.append(singles.counts, 0)[singles.step(tokens)]
+            at = np.flatnonzero(buckets == row["bucket"])
+            r[at] = _unpack(row["counts"], np.int64)
+            weights[at[r[at] == 0]] = _unpack(row["weights"], np.float64)
+        # A context is followed by something as often as it occurs; the start, once a text.
+        counts, context = np.append(singles.counts, 0), distinct >> _WORD_BITS
+        total = np.where(context == START_ID, frequent[1][frequent[0] == START_ID].sum(), counts[singles.step(context)])
+        logs = weights + np.log10(singles.p)[singles.step(distinct & np.uint64(UNKNOWN_ID))]
+        seen = r > 0
+        logs[seen] = np.log10((r[seen] - losses[np.minimum(r[seen], GT_COUNTS)]) / total[seen])
+        counts = counts[singles.step(words)]
         base = np.log10((counts + 1) / (singles.tokens + singles.vocabulary + 1))
         firsts = np.cumsum(sizes) - sizes
         return pa.table({"doc_id": block["doc_ids"].combine_chunks().flatten(), "n_tokens": sizes.astype(np.int64),
                          "n_known": np.add.reduceat((counts > 0).astype(np.int64), firsts),
                          "base_score": np.add.reduceat(base, firsts), "score": np.add.reduceat(logs[places], firsts)})
 
-    tokens = numbered_tokens(text_blocks(docs), model.words)
-    asked = block_pairs(tokens, singles).drop("counts")
-    answers = asked.groupBy("bucket").cogroup(model.pairs.groupBy("bucket")).applyInArrow(
-        answer, "block long, bucket long, logs binary")
-    return tokens.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        add_up, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double")
+    answers = _by_bucket(tokens, singles, counted=False).groupBy("bucket").cogroup(model.pairs.groupBy("bucket")).applyInArrow(
+        answer, "block long, bucket long, counts binary, weights binary")
+    id_type = tokens.schema["doc_ids"].dataType.elementType.simpleString()
+    return tokens.drop("learn").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        add_up, f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double")

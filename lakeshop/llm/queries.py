@@ -96,8 +96,8 @@ def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document under a model that a seventh of them is held out from."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    model = katz_model.train(docs.filter(~held_out))
-    return katz_model.score(docs, model).select(
+    model, scores = katz_model.train_and_score(docs, ~held_out)
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
 

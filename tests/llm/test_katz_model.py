@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeshop.llm import katz_model
 
@@ -86,12 +87,20 @@ def test_equals_a_plain_model(spark, bucket_tokens):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
-def test_blocks_keep_every_document(spark):
+def test_blocks_keep_every_document(spark, scratch_dir):
     docs = spark.createDataFrame([(i, "a b c") for i in range(50)] + [(50, "a " * 99)], "doc_id long, text string")
-    blocks = katz_model.text_blocks(docs, block_tokens=20)
+    blocks = katz_model.text_blocks(docs, f"{scratch_dir}/blocks", block_tokens=20)
     assert blocks.count() > 10 and sorted(i for r in blocks.collect() for i in r.doc_ids) == list(range(51))
 
 
+def test_learning_and_scoring_together(spark):
+    docs = spark.createDataFrame(list(enumerate(made_up_texts(80, 4))), "doc_id long, text string")
+    learn = F.col("doc_id") % 4 != 0
+    apart = katz_model.score(docs, katz_model.train(docs.filter(learn))).collect()
+    model, together = katz_model.train_and_score(docs, learn)
+    assert sorted(together.collect()) == sorted(apart)
+
+
 def test_no_training_text(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     model = katz_model.train(none)
