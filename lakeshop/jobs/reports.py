@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lakeshop.jobs.tables import Lake, busiest_client_id
-from lakeshop.plans import analytics, approximate, quality, silver
+from lakeshop.plans import analytics, approximate, quality, reconciliation, silver
 
 
 def _gold(lake: Lake) -> dict[str, DataFrame]:
@@ -260,3 +260,32 @@ def correction_impact(spark, data_dir, as_of=None, lake_dir=None) -> DataFrame:
 
 def next_product(spark, data_dir, as_of=None, lake_dir=None) -> DataFrame:
     return analytics.next_product(Lake(spark, data_dir, as_of, lake_dir).purchases)
+
+
+# ---------------------------------------------------------------- reconciliation
+
+
+def gold_reconciliation(spark, data_dir, as_of=None, lake_dir=None) -> DataFrame:
+    """What each stored gold table leaves out of the clean purchases, and what stays unexplained."""
+    lake = Lake(spark, data_dir, as_of, lake_dir)
+    return reconciliation.gold_reconciliation(lake.clients, lake.purchases, _gold(lake))
+
+
+def country_at_purchase(spark, data_dir, as_of=None, lake_dir=None) -> DataFrame:
+    """Sales per country by where clients were registered when they bought."""
+    lake = Lake(spark, data_dir, as_of, lake_dir)
+    return reconciliation.country_at_purchase(lake.clients, lake.purchases, silver.client_history(lake.raw_clients))
+
+
+def reported_revenue(spark, data_dir, lake_dir=None) -> DataFrame:
+    """How each month's revenue grew as late purchases and clients landed."""
+    lake = Lake(spark, data_dir, lake_dir=lake_dir)
+    return reconciliation.reported_revenue(lake.raw_clients, lake.raw_purchases)
+
+
+def merged_clients(spark, data_dir, as_of=None, lake_dir=None) -> DataFrame:
+    """Store the person behind every client id, and one merged client per person."""
+    lake = Lake(spark, data_dir, as_of, lake_dir)
+    members = approximate.client_identity_clusters(lake.clients).select("id_client", "cluster_id")
+    members = lake.replace("client_persons", members)
+    return lake.replace("merged_clients", reconciliation.merged_clients(lake.clients, lake.purchases, members))
