@@ -10,6 +10,7 @@ import os
 
 from lakeshop.plans import gold, silver
 from lakeshop.sources.raw import LANDED_FILES_SCHEMA, RAW_CLIENTS_SCHEMA, RAW_PURCHASES_SCHEMA
+from lakeshop.streaming import merge
 from lakeshop.streaming.jobs import SilverStream, daily_revenue, late_purchases
 from lakeshop.streaming.merge import SilverMerger, as_lines, merge_landed_files
 
@@ -88,6 +89,26 @@ def test_files_that_land_between_merges_are_merged(spark, scratch_dir):
         assert same_rows(merger.clients(), clients)
 
 
+def test_backlog_is_merged_in_batches_by_lines(spark, scratch_dir, monkeypatch):
+    rc, ra, files = raw_tables(spark)
+    clients, purchases = batch_tables(spark)
+    merger = merge_landed_files(spark, rc, ra, files, f"{scratch_dir}/one", as_of=AS_OF)
+    assert merger.recorded_batches() == {0}  # four small files are one batch
+    assert same_rows(merger.purchases(), purchases)
+    # Files cost 2, 4, 2 and 4 lines: the second starts below 3, the others at 6 and 8.
+    monkeypatch.setattr(merge, "FILE_COST", 0)
+    monkeypatch.setattr(merge, "LINES_PER_BATCH", 3)
+    state = f"{scratch_dir}/some"
+    merge_landed_files(spark, rc, ra, files, state, as_of=AS_OF, stop_after=1)
+    merger = merge_landed_files(spark, rc, ra, files, state, as_of=AS_OF)
+    assert merger.recorded_batches() == {0, 1}
+    assert same_rows(merger.purchases(), purchases)
+    assert same_rows(merger.clients(), clients)
+    whole = merge_landed_files(spark, rc, ra, files, f"{scratch_dir}/whole", as_of=AS_OF)
+    assert whole.recorded_batches() == {0, 1}  # number 1 is left out by the large second file
+    assert same_rows(whole.purchases(), purchases)
+
+
 def write_landing_file(spark, folder, kind, name, df, landed):
     target = f"{folder}/{kind}"
     os.makedirs(target, exist_ok=True)
@@ -124,6 +145,19 @@ def test_stream_restarts_and_ends_equal_to_batch(spark, scratch_dir):
 
 
 
+def test_waiting_files_share_a_micro_batch(spark, scratch_dir):
+    rc, ra, _ = raw_tables(spark)
+    landing = f"{scratch_dir}/landing"
+    for number, (name, (landed, _rows)) in enumerate(PURCHASE_FILES.items()):
+        write_landing_file(spark, landing, "achats", f"p{number}", ra.filter(f"source_file = '{name}'"), landed)
+    for number, (name, (landed, _rows)) in enumerate(CLIENT_FILES.items()):
+        write_landing_file(spark, landing, "clients", f"c{number}", rc.filter(f"source_file = '{name}'"), landed)
+    stream = SilverStream(spark, f"{scratch_dir}/stream", AS_OF)
+    stream.run(landing)
+    assert [f for f in os.listdir(f"{scratch_dir}/stream/state/firsts") if f.startswith("batch=")] == ["batch=0"]
+    assert same_rows(stream.purchases(), batch_tables(spark)[1])
+
+
 def test_late_client_file_closes_no_day(spark, scratch_dir):
     rc, ra, _ = raw_tables(spark)
     landing = f"{scratch_dir}/landing"
