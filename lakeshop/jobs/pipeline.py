@@ -314,7 +314,7 @@ def generate_clients(spark, data_dir, n_clients=None, seed=42, as_of=DEFAULT_AS_
 # ------------------------------------------------------------------ incremental merges
 
 
-def incremental_purchase_merge(spark, data_dir, state_dir=None, files_per_batch=2, as_of=DEFAULT_AS_OF,
+def incremental_purchase_merge(spark, data_dir, state_dir=None, files_per_batch=None, as_of=DEFAULT_AS_OF,
                                stop_after=None) -> DataFrame:
     """Merge landed files into the stored silver purchases batch by batch, in landing
     order, resuming after the last merged batch; returns the stored table."""
