@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakeshop.jobs import models, reports
 from lakeshop.jobs.tables import Lake
 from lakeshop.models import anomaly
+from lakeshop.models.recommend import best_unbought
 from lakeshop.plans import analytics, approximate
 
 
@@ -163,3 +164,12 @@ def test_purchases_of_clients_with_few_are_scored_by_product(spark):
 def test_report_jobs_return_rows(spark, test_data_dir):
     folder = f"{test_data_dir}/sf0.001"
     assert reports.hot_client_monitor(spark, folder).count() > 0
+
+
+def test_best_unbought_products(spark):
+    products = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.5, 0.5]), (3, [0.0, 1.0])],
+                                     "_item int, features array<float>")
+    clients = spark.createDataFrame([(7, [1.0, 0.0], [0]), (8, [0.0, 2.0], [2]), (9, [1.0, 1.0], [0, 1, 2, 3])],
+                                    "_user int, features array<float>, bought array<int>")
+    got = best_unbought(clients, products, 2).orderBy("_user", "rank").collect()
+    assert [tuple(r) for r in got] == [(7, 2, 0.5, 1), (7, 1, 0.0, 2), (8, 1, 2.0, 1), (8, 3, 2.0, 2)]
