@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeshop.functions import numeric, parsing, text
 from lakeshop.functions.numeric import merged_parts, money, money_parts, money_sum
+from lakeshop.operators.relational import keep_first
 
 # Letters, marks, digits, punctuation and some of the whitespace characters strip removes
 # (tab, line feed, ideographic, no-break and thin spaces).
@@ -134,3 +135,12 @@ def test_money_sums_are_exact_at_any_size(spark):
     assert {r.k: r.s for r in parts.groupBy("k").agg(money(merged_parts(F.col("p"))).alias("s")).collect()} == {**want, "none": None}
     over = df.select("k", money_sum(F.col("v"), Window.partitionBy("k")).alias("s")).distinct()
     assert {r.k: r.s for r in over.collect()} == {**want, "none": None}
+
+
+def test_first_copies_are_sorted_once_and_by_key(spark, capsys):
+    rows = spark.createDataFrame([(1, 5, "b"), (1, 4, "a"), (2, 9, "c"), (None, 2, "e"), (None, 1, "d")], "id int, at int, v string")
+    first = keep_first(rows, "id", ["at"])
+    capsys.readouterr()
+    first.explain()
+    assert capsys.readouterr().out.count("Sort [") == 1  # the input's own pieces aren't sorted
+    assert {(r["id"], r["v"]) for r in first.collect()} == {(1, "a"), (2, "c"), (None, "d")}
