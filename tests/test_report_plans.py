@@ -2,12 +2,45 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from itertools import combinations
 
+import pytest
+
 from lakeshop.plans import analytics
 
 
+@pytest.fixture()
+def plan(capsys):
+    """The text of a table's plan as it ran last, or as it is planned."""
+    def text(df):
+        capsys.readouterr()
+        df.explain()
+        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+    return text
+
+
+@pytest.mark.parametrize("size, slide", [(60, 15), (50, 15), (30, 30)])
+def test_sliding_windows_count_each_buyer_once(spark, plan, size, slide):
+    rng, start = random.Random(1), dt.datetime(1969, 12, 31, 20)
+    rows = [(rng.choice([1, 1, 1, 2, 3]), start + dt.timedelta(seconds=rng.randrange(0, 90_000, 300)), rng.randrange(1, 9999) / 100)
+            for _ in range(400)] + [(1, None, 5.0)]
+    got = analytics.hourly_buyers_sliding(
+        spark.createDataFrame(rows, "id_client bigint, date_achat timestamp_ntz, montant double"), size, slide)
+    expected, epoch = {}, dt.datetime(1970, 1, 1)
+    for client, at, amount in rows[:-1]:
+        first = epoch + (at - epoch) // dt.timedelta(minutes=slide) * dt.timedelta(minutes=slide)
+        for back in range(size // slide + 1):
+            window = first - dt.timedelta(minutes=slide * back)
+            if at < window + dt.timedelta(minutes=size):
+                expected.setdefault(window, []).append((client, amount))
+    assert {r["window_start"]: (r["window_end"], r["buyers"], r["nb_ventes"], r["revenu_total"]) for r in got.collect()} == {
+        w: (w + dt.timedelta(minutes=size), len({c for c, _ in v}), len(v), round(sum(round(a * 100) for _, a in v) / 100, 2))
+        for w, v in expected.items()}
+    assert "Expand" not in plan(got)  # purchases aren't copied into each of their windows
+
+
 def test_product_pairs_with_a_client_who_bought_everything(spark):
     rng = random.Random(2)
     owned = {c: set(rng.sample(range(12), rng.randrange(1, 8))) for c in range(40)} | {99: set(range(20_000))}
