@@ -6,7 +6,7 @@ per domain come out, never the lines themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshop.functions.dates import as_of_literal
@@ -219,10 +219,16 @@ def raw_value_profile(raw_clients: DataFrame, raw_purchases: DataFrame) -> DataF
 
 
 def conflicting_copies(raw_clients: DataFrame, raw_purchases: DataFrame) -> DataFrame:
-    """Ids sent at two or more positions, with how many distinct contents and the kept copy."""
+    """Ids sent at two or more positions, with how many distinct contents and the kept copy.
+
+    Most ids are on one line only. These lines are left out before copies and contents are counted,
+    as counting two kinds of distinct values takes every line three times.
+    """
     def conflicts(df: DataFrame, entity: str, key: str, content: tuple[str, ...]) -> DataFrame:
+        lines = df.withColumn("_lines", F.count(F.lit(1)).over(Window.partitionBy(key)))
         return (
-            df.groupBy(F.col(key).alias("id"))
+            lines.filter(F.col("_lines") > 1)
+            .groupBy(F.col(key).alias("id"))
             .agg(
                 F.count_distinct(F.struct("source_file", "source_line")).alias("copies"),
                 F.count_distinct(F.struct(*content)).alias("variants"),

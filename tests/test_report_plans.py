@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from lakeshop.plans import analytics
+from lakeshop.plans import analytics, quality
 
 
 @pytest.fixture()
@@ -53,3 +53,18 @@ def test_product_pairs_with_a_client_who_bought_everything(spark):
                 expected[f"p{a:05d}", f"p{b:05d}"] = n
         got = analytics.product_pairs(purchases, least).collect()
         assert {(r["product_a"], r["product_b"]): r["common_buyers"] for r in got} == expected
+
+
+def test_copies_are_counted_among_ids_on_several_lines_only(spark, plan):
+    at = dt.datetime(2024, 1, 1)
+    columns = "id_achat bigint, id_client bigint, date_achat string, montant string, produit string, source_file string, source_line bigint, landed_at timestamp_ntz"
+    purchases = spark.createDataFrame([
+        (1, 1, "d", "5", None, "a", 1, at), (1, 1, "d", "5", None, "a", 1, at),  # one line loaded twice
+        (2, 1, "d", "5", None, "a", 2, at), (2, 1, "d", "6", None, "b", 1, at), (2, 1, "d", "5", None, "b", 2, at),
+        (3, 1, "d", "5", None, "a", 3, at)], columns)
+    clients = spark.createDataFrame([], "id_client bigint, nom string, email string, date_inscription string, pays string, "
+                                        "source_file string, source_line bigint, landed_at timestamp_ntz")
+    got = quality.conflicting_copies(clients, purchases)
+    assert [tuple(r) for r in got.collect()] == [("achat", 2, 3, 2, "a", 2)]
+    text = plan(got)
+    assert text.index("Expand") < text.index("Window")  # lines are picked first, and copied for counting after
