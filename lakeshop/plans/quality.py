@@ -329,23 +329,19 @@ def amount_outliers(purchases: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Purchases whose amount lies more than ``threshold`` median absolute deviations from
     the median amount of their product.
 
-    Exact medians per product (``percentile`` keeps a count per distinct amount, so its
-    memory follows the number of distinct amounts, not of rows); the product statistics
-    are catalogue-sized and joined back.
+    Medians and outlying amounts come from one row per product and amount, so their memory follows the
+    number of distinct amounts, not of purchases. Purchases are then looked up by product and amount,
+    which spreads a product that sells well over many tasks.
     """
     named = purchases.filter(F.col("produit").isNotNull()).select("id_achat", "produit", "montant")
-    medians = named.groupBy("produit").agg(F.percentile("montant", 0.5).alias("_m"))
-    with_m = named.join(medians, "produit")
-    spread = with_m.groupBy("produit").agg(
-        F.percentile(F.abs(F.col("montant") - F.col("_m")), 0.5).alias("_s")
-    )
-    scored = with_m.join(spread, "produit")
+    amounts = named.groupBy("produit", "montant").agg(F.count(F.lit(1)).alias("_n"))
+    medians = amounts.groupBy("produit").agg(F.percentile("montant", 0.5, F.col("_n")).alias("_m"))
     dev = F.col("montant") - F.col("_m")
-    return scored.filter((F.col("_s") > 0) & (F.abs(dev) > F.lit(threshold) * F.col("_s"))).select(
-        "id_achat", "produit", "montant",
-        F.col("_m").alias("median_amount"),
-        (dev / F.col("_s")).alias("score"),
-    )
+    with_m = amounts.join(medians, "produit")
+    spread = with_m.groupBy("produit").agg(F.percentile(F.abs(dev), 0.5, F.col("_n")).alias("_s"))
+    outlying = with_m.join(spread, "produit").filter((F.col("_s") > 0) & (F.abs(dev) > F.lit(threshold) * F.col("_s"))).select(
+        "produit", "montant", F.col("_m").alias("median_amount"), (dev / F.col("_s")).alias("score"))
+    return named.join(outlying, ["produit", "montant"]).select("id_achat", "produit", "montant", "median_amount", "score")
 
 
 def file_quality_scorecard(landed_files: DataFrame, classified: DataFrame) -> DataFrame:

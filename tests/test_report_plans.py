@@ -55,6 +55,15 @@ def test_product_pairs_with_a_client_who_bought_everything(spark):
         assert {(r["product_a"], r["product_b"]): r["common_buyers"] for r in got} == expected
 
 
+def test_outliers_are_found_without_gathering_a_product(spark, plan):
+    rows = [(i, f"p{i % 3}", 100 + i / 100) for i in range(3_000)] + [(-1, "p0", 9000.0), (-2, "same", 1.0), (-3, None, 1e6)]
+    got = quality.amount_outliers(spark.createDataFrame(rows, "id_achat bigint, produit string, montant double"))
+    # Purchases are the only table with ids, and are joined by product and amount.
+    join = next(line for line in plan(got).splitlines() if "Join" in line)
+    assert "produit" in join.split("], [")[0] and "montant" in join.split("], [")[0]
+    assert [(r["id_achat"], r["median_amount"]) for r in got.collect()] == [(-1, 115.0)]
+
+
 def test_copies_are_counted_among_ids_on_several_lines_only(spark, plan):
     at = dt.datetime(2024, 1, 1)
     columns = "id_achat bigint, id_client bigint, date_achat string, montant string, produit string, source_file string, source_line bigint, landed_at timestamp_ntz"
