@@ -52,6 +52,20 @@ def test_columns_go_by_the_header_of_each_file(spark, tmp_path):
     assert rows == {"1": (None, "2", 2), "3": (None, None, 4), "4": ("", None, 2), "5": ("y", None, 3)}
 
 
+def test_lines_stay_in_place_while_their_files_are_looked_up(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files were many
+    try:
+        records = read_csv_records(spark, str(tmp_path), ["x", "y"])
+        capsys.readouterr()
+        records.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert [(r["x"], r["y"]) for r in records.collect()] == [("1", "2")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_many_doubled_quotes_in_one_cell(spark, tmp_path):
     cell = '"' * 50_000 + "\n" + "z" * 100_000
     write(tmp_path / "big.csv", [["1", cell, "end"]], "\n")
