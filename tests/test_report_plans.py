@@ -7,8 +7,11 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from lakeshop.plans import analytics, quality
+from lakeshop.operators import relational
+from lakeshop.plans import analytics, quality, silver
+from tests import edge_data as E
 
 
 @pytest.fixture()
@@ -77,3 +80,27 @@ def test_copies_are_counted_among_ids_on_several_lines_only(spark, plan):
     assert [tuple(r) for r in got.collect()] == [("achat", 2, 3, 2, "a", 2)]
     text = plan(got)
     assert text.index("Expand") < text.index("Window")  # lines are picked first, and copied for counting after
+
+
+def test_purchases_are_not_sorted_by_client(spark, plan):
+    clients = silver.silver_clients(E.raw_clients(spark), E.AS_OF)
+    raw = E.raw_purchases(spark)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were many clients
+    try:
+        for df in (silver.silver_purchases(raw, clients), silver.orphan_purchases(raw, clients), silver.purchase_rejects(raw, clients)):
+            text = plan(df)
+            assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_large_tables_are_dealt_out_into_more_parts(spark, monkeypatch):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 10)
+    rows = spark.range(10 * usual + 25)
+    assert relational.deal_out(rows, "id").rdd.getNumPartitions() == usual + 3
+
+
+def test_amounts_are_parsed_once_to_filter_them(spark, plan):
+    valid = silver.clean_purchase_columns(E.raw_purchases(spark)).filter(silver.valid_amount(F.col("montant")))
+    assert plan(valid).count("[eE]") == 2  # the pattern of amounts: in the filter and in the result
