@@ -93,6 +93,18 @@ def test_withdrawn_file_stays_out(spark, tmp_path):
     assert [r.annee_mois for r in spark.read.parquet(f"{lake}/gold/monthly_sales").orderBy("annee_mois").collect()] == ["2024-02", "2024-03"]
 
 
+def test_only_purchases_of_a_withdrawn_file_are_cleaned_again(spark):
+    # Made-up purchases: the file "a" holds the first copies of 1 and of the missing id.
+    lines = [(1, 1, "2024-01-05", "5", "Mouse", "a"), (None, 1, "2024-01-06", "10", "Mouse", "a"), (2, 1, "2024-02-04", "3", "Mouse", "b"),
+             (1, 1, "2024-02-05", "7.5", "Mouse", "b"), (None, 1, "2024-02-06", "8", "Mouse", "b")]
+    raw = spark.createDataFrame([(*r, i, E.LANDED + dt.timedelta(days=r[5] == "b")) for i, r in enumerate(lines)], RAW_PURCHASES_SCHEMA)
+    clients = silver.silver_clients(E.raw_clients(spark), E.AS_OF)
+    stored = silver.silver_purchases(raw, clients, E.AS_OF).withColumn("produit", F.lit("Stored"))
+    rows = silver.purchases_without_file(stored, raw, clients, "a", E.AS_OF).collect()
+    assert {(r.id_achat, r.montant, r.produit) for r in rows} == {(1, 7.5, "Mouse"), (None, 8.0, "Mouse"), (2, 3.0, "Stored")}
+    assert len(rows) == 3
+
+
 def test_extreme_amounts_reach_gold(spark):
     amounts = spark.createDataFrame([("big", 1e40), ("big", 2.5), ("tiny", 4e-7), ("tiny", 4e-7), ("none", None)], "k string, v double")
     sums = {r.k: r.s for r in amounts.groupBy("k").agg(money_sum(F.col("v")).alias("s")).collect()}
