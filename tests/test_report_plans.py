@@ -101,6 +101,26 @@ def test_large_tables_are_dealt_out_into_more_parts(spark, monkeypatch):
     assert relational.deal_out(rows, "id").rdd.getNumPartitions() == usual + 3
 
 
+def test_a_part_of_a_large_table_has_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 1000)
+    dealt = relational.deal_out(spark.range(3_500), "id")  # few enough bytes for Spark to put all parts together
+    sizes = dealt.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 4 and max(r["count"] for r in sizes) < 1100
+
+
+def test_purchases_are_dealt_out_before_they_are_added_up_per_client(spark, plan):
+    day = dt.datetime(2024, 1, 5)
+    rows = [(1, day, "a", 1.0), (1, day, "a", 2.0), (2, day, "a", 4.0), (2, day, "b", 8.0), (3, day, "b", 16.0), (1, None, None, 32.0)]
+    purchases = spark.createDataFrame(rows, "id_client bigint, date_achat timestamp_ntz, produit string, montant double")
+    clients = spark.createDataFrame([(1, "X"), (2, "X"), (3, None)], "id_client bigint, pays string")
+    months, products = analytics.country_monthly_sales(clients, purchases), analytics.country_product_revenue(clients, purchases)
+    assert [tuple(r) for r in months.collect()] == [("X", "2024-01", 4, 15.0, 3.75, 2)]
+    assert {tuple(r)[:5] for r in products.collect()} == {("X", "a", 3, 7.0, 2), ("X", "b", 1, 8.0, 1)}
+    for df in (months, products):
+        text = plan(df)
+        assert text.rindex("HashAggregate(keys=[id_client") < text.index("REPARTITION_BY")
+
+
 def test_amounts_are_parsed_once_to_filter_them(spark, plan):
     valid = silver.clean_purchase_columns(E.raw_purchases(spark)).filter(silver.valid_amount(F.col("montant")))
     assert plan(valid).count("[eE]") == 2  # the pattern of amounts: in the filter and in the result
