@@ -47,6 +47,11 @@ def test_clean_email_matches_python(spark, values):
     assert got == expected
 
 
+def test_title_case_of_characters_above_ffff(spark):
+    values = ["\U0001d400A0", "\U0001f600abc", "a\U0001f600bC d1e"]
+    assert run(spark, values, text.title_case) == [v.title() for v in values]
+
+
 def test_title_case_examples(spark):
     # "e" + combining acute is uncased, so the letter after the accent starts a word.
     values = ["o'neil", "usb2go", "UK", " france ", "jean-luc", "\u00e9tienne", "e\u0301tienne", "\u01c6emal", None]
